@@ -47,25 +47,39 @@ def feedstock_rules() -> list[Rule]:
 FEEDSTOCK_TOTALS = [("Feedstock Reception (Tons)", 1), ("Feedstock Reception (Gallons)", 240)]
 
 
-def rule_metrics(df: DataFrame, keys: list[str], value: str, rules: list[Rule]) -> DataFrame:
-    """One signed sum per rule metric and key, in long format ``(metric, *keys, value)``.
+def rule_sides(df: DataFrame, keys: list[str], value: str, rules: list[Rule]) -> DataFrame:
+    """Per metric, key and sign: the sum of matching values (``__s``), NULL when all are NULL.
 
     Each row is exploded into the (metric, sign) pairs of the rules it
     matches, so a row matching two rules counts in both and the input is
-    scanned once.  Within a metric, each signed side skips NULL values; a side
-    holding only NULLs makes the metric NULL, and a side without rows counts 0.
-    A metric with no matching row has no output row.
+    scanned once.
     """
     tags = F.array(*[F.when(r.when, F.struct(F.lit(r.metric).alias("metric"), F.lit(r.sign).alias("sign")))
                      for r in rules])
     tagged = (df.select(*keys, F.col(value).alias("__v"), F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("__t"))
               .select(*keys, "__v", F.col("__t.metric").alias("metric"), F.col("__t.sign").alias("__sign")))
-    sides = tagged.groupBy("metric", *keys, "__sign").agg(F.sum("__v").alias("__s"))
+    return tagged.groupBy("metric", *keys, "__sign").agg(F.sum("__v").alias("__s"))
+
+
+def combine_sides(sides: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Signed sides to one value per metric and key; a side holding only NULLs gives NULL."""
     return (sides.groupBy("metric", *keys)
             .agg(F.when(F.count_if(F.col("__s").isNull()) > 0, F.lit(None))
                  .otherwise(F.sum(F.col("__s") * F.col("__sign"))).cast(MONEY).alias(value)))
 
 
+def rule_metrics(df: DataFrame, keys: list[str], value: str, rules: list[Rule]) -> DataFrame:
+    """One signed sum per rule metric and key, in long format ``(metric, *keys, value)``.
+
+    Each row is exploded into the (metric, sign) pairs of the rules it
+    matches, so a row matching two rules counts in both and the input is
+    scanned once.  Within a metric, each signed side skips NULL values; a side
+    holding only NULLs makes the metric NULL, and a side without rows counts 0.
+    A metric with no matching row has no output row.
+    """
+    return combine_sides(rule_sides(df, keys, value, rules), keys, value)
+
+
 def append_totals(metrics: DataFrame, keys: list[str], value: str, totals: list[tuple[str, int]]) -> DataFrame:
     """Add one row per key for each total: the sum of its metric values times a factor."""
     base = metrics.groupBy(*keys).agg(F.sum(value).alias("__sum"))
@@ -80,17 +94,29 @@ def _reading_days(readings: DataFrame) -> DataFrame:
     return readings.withColumn("record_date", as_date("record_time"))
 
 
-def feedstock_volumes(readings: DataFrame, rules: list[Rule] | None = None,
-                      totals: list[tuple[str, int]] = FEEDSTOCK_TOTALS) -> DataFrame:
-    """Daily received-volume metrics per site, plus their totals in tons and gallons."""
+FEEDSTOCK_KEYS = ["site_name", "record_date"]
+
+
+def feedstock_sides(readings: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """Signed per-rule sums of readings per site and day (the additive part of the volumes)."""
     require(readings, ["site_name", "equipment_group", "conversion_column", "record_time", "unit_value"],
             "equipment_reading")
-    r = _reading_days(readings)
-    metrics = rule_metrics(r, ["site_name", "record_date"], "unit_value", rules or feedstock_rules())
-    out = append_totals(metrics, ["site_name", "record_date"], "unit_value", totals)
+    return rule_sides(_reading_days(readings), FEEDSTOCK_KEYS, "unit_value", rules or feedstock_rules())
+
+
+def feedstock_from_sides(sides: DataFrame, totals: list[tuple[str, int]] = FEEDSTOCK_TOTALS) -> DataFrame:
+    """Daily metrics and totals from :func:`feedstock_sides` rows."""
+    metrics = combine_sides(sides, FEEDSTOCK_KEYS, "unit_value")
+    out = append_totals(metrics, FEEDSTOCK_KEYS, "unit_value", totals)
     return out.select("metric", "site_name", "record_date", F.col("unit_value").alias("value"))
 
 
+def feedstock_volumes(readings: DataFrame, rules: list[Rule] | None = None,
+                      totals: list[tuple[str, int]] = FEEDSTOCK_TOTALS) -> DataFrame:
+    """Daily received-volume metrics per site, plus their totals in tons and gallons."""
+    return feedstock_from_sides(feedstock_sides(readings, rules), totals)
+
+
 def weekly_totals(volumes: DataFrame) -> DataFrame:
     """Weekly sums of daily metric rows; ``days`` counts contributing dates."""
     return (volumes.groupBy("metric", "site_name", F.trunc("record_date", "week").alias("week_start"))
