@@ -108,3 +108,17 @@ def aging_bucket_summary(spark: SparkSession, root: str, as_of: _dt.date = AS_OF
     """Balance and entry count per month end, company and due-band label."""
     (buckets,) = tables(spark, root, "aging_bucket")
     return rc.bucket_summary(_rows(spark, root, as_of), buckets)
+
+
+def ar_aging_matched(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Invoices aged at each month end until their payments settle them."""
+    detail, entries, buckets = tables(spark, root, "ledger_detail", "ledger_entry", "aging_bucket")
+    return rc.matched_aging(detail, entries, buckets, as_of)
+
+
+def late_payment_risk(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Open receivables scored by the chance of late payment."""
+    from ledgerspark.plans import risk
+
+    detail, entries = tables(spark, root, "ledger_detail", "ledger_entry")
+    return risk.late_payment_scores(detail, entries, as_of)

@@ -530,19 +530,20 @@ def payment_matches(detail: DataFrame, entries: DataFrame) -> DataFrame:
                         settled.alias("settled"))
 
 
-def customer_running_total(detail: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+def customer_running_total(detail: DataFrame, block_size: int = 1 << 16, normalise: bool = True) -> DataFrame:
     """Cumulative balance of each customer's movements in entry order.
 
-    Order within (company '.'-spelled, customer) is entry number, entry
-    type, posting date and detail number, row by row.  One customer may hold
-    a large share of the ledger, so each customer's rows are split into
-    blocks of ``block_size`` entry numbers: blocks are summed in parallel, a
-    small table of block totals gives each block's starting balance, and the
-    running sum inside a block adds it.
+    Order within (company, '.'-spelled unless ``normalise`` is false, and
+    customer) is entry number, entry type, posting date and detail number,
+    row by row.  One customer may hold a large share of the ledger, so each
+    customer's rows are split into blocks of ``block_size`` entry numbers:
+    blocks are summed in parallel, a small table of block totals gives each
+    block's starting balance, and the running sum inside a block adds it.
     """
-    _check(detail)
-    require(detail, ["detail_no"], "ledger_detail")
-    d = detail.select(company_key("company").alias("company"), "customer_no", "detail_no", "entry_no",
+    require(detail, ["company", "customer_no", "detail_no", "entry_no", "entry_type", "posting_date", "amount",
+                     "amount_lcy"], "ledger_detail")
+    co = company_key("company") if normalise else F.col("company")
+    d = detail.select(co.alias("company"), "customer_no", "detail_no", "entry_no",
                       "entry_type", as_date("posting_date").alias("posting_date"), "amount", "amount_lcy",
                       F.floor(F.col("entry_no") / F.lit(block_size)).alias("__block"))
     keys = ["company", "customer_no"]
@@ -643,3 +644,85 @@ def bucket_summary(snapshot_rows: DataFrame, buckets: DataFrame, bucket_type: in
             .agg(F.countDistinct("entry_no").alias("entries"),
                  F.sum("balance").cast(MONEY).alias("balance"),
                  F.sum("balance_lcy").cast(MONEY).alias("balance_lcy")))
+
+
+MATCHED_COLUMNS = [
+    "summary_key", "period_end", "entry_no", "company", "customer_no", "document_no", "currency",
+    "posting_date", "currency_lcy", "document_date", "due_date", "balance_lcy", "balance",
+    "invoice_amount_lcy", "invoice_amount", "due_aged_days", "invoice_aged_days", "bucket_by_due",
+    "bucket_by_invoice", "ingest_date",
+]
+
+
+def month_diff(a: Column, b: Column) -> Column:
+    """Month boundaries crossed from ``a`` to ``b`` (calendar months, not 30-day spans)."""
+    return (F.year(b) - F.year(a)) * 12 + (F.month(b) - F.month(a))
+
+
+def matched_aging(detail: DataFrame, entries: DataFrame, buckets: DataFrame, as_of: _dt.date,
+                  start: _dt.date = DEFAULT_START, block_size: int = 1 << 16) -> DataFrame:
+    """Invoices paired with their payments and aged at every month end until settled.
+
+    Each invoice movement (entry type 1) is paired with every payment
+    (entry type 2) of the same company, customer and entry.  The pair is
+    settled on the entry's closing date, or on the payment's posting date
+    when the entry is still open (sentinel).  Pairs settled in the month they
+    were posted, and entries on which the customer's running balance (in entry
+    and entry-type order, split into entry-number blocks so one customer never
+    sorts in one task) is zero on every movement, are left out.  Each month end
+    from posting to settlement keeps the pair with the lowest due age, and is
+    joined (inner) to every due band and invoice band of the company.
+    """
+    _check(detail, entries, None, None, buckets)
+    last_period = as_of - _dt.timedelta(days=1)
+    h = _entry_dates(entries).select("h_company", "h_entry_no", "h_customer_no", "h_document_no", "h_currency",
+                                     "h_posting_date", "h_due_date", "h_document_date", "h_closed_at")
+    d = _detail_dates(detail).repartition("company", "entry_no")
+    j = _join_headers(d, h).select(
+        "company", "entry_no", "entry_type",
+        F.coalesce("customer_no", "h_customer_no").alias("customer_no"),
+        F.coalesce("document_no", "h_document_no").alias("document_no"),
+        F.coalesce("currency", "h_currency").alias("currency"),
+        F.coalesce("posting_date", "h_posting_date").alias("posting_date"),
+        F.col("h_document_date").alias("document_date"),
+        F.coalesce("initial_due_date", "h_due_date").alias("due_date"),
+        F.col("h_closed_at").alias("closed_at"), "amount", "amount_lcy", "debit", "debit_lcy")
+    # Entries whose customer running balance is non-zero on at least one movement.
+    running = customer_running_total(
+        j.withColumn("detail_no", F.lit(0).cast("bigint")),
+        block_size=block_size, normalise=False)
+    live = (running.where(F.col("running_balance") != 0)
+            .select(F.col("company").alias("__lc"), F.col("customer_no").alias("__lu"),
+                    F.col("entry_no").alias("__le")).distinct())
+    inv = j.where(F.col("entry_type") == 1)
+    pay = j.where(F.col("entry_type") == 2).select(
+        F.col("company").alias("__pc"), F.col("customer_no").alias("__pu"), F.col("entry_no").alias("__pe"),
+        F.col("posting_date").alias("__pay_posting"), F.col("closed_at").alias("__pay_closed"))
+    pairs = inv.join(pay, (F.col("company") == F.col("__pc")) & (F.col("customer_no") == F.col("__pu"))
+                     & (F.col("entry_no") == F.col("__pe")))
+    pairs = pairs.join(live, (F.col("company") == F.col("__lc")) & (F.col("customer_no") == F.col("__lu"))
+                       & (F.col("entry_no") == F.col("__le")), "left_semi")
+    settled = F.when(F.col("__pay_closed") == _sentinel(), F.col("__pay_posting")).otherwise(F.col("__pay_closed"))
+    pairs = pairs.withColumn("settled", settled).where(month_diff(F.col("posting_date"), F.col("settled")) != 0)
+    x = expand_month_ends(pairs, F.col("posting_date"), F.col("settled"), start=start, last_period=last_period)
+    x = _age(x).withColumn("company", company_key("company"))
+    w = Window.partitionBy("company", "customer_no", "entry_no", "document_no", "period_end").orderBy(
+        F.col("due_aged_days").asc_nulls_last(), F.col("settled").asc_nulls_last(), F.col("amount"))
+    first = x.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
+    due = _bands(buckets, "__due")
+    inv_b = _bands(buckets, "__inv")
+    b = band_join(first, due, F.col("company") == F.col("__due_co"), F.col("due_aged_days"),
+                  F.col("__due_lo"), F.col("__due_hi"), "inner")
+    b = band_join(b, inv_b, F.col("company") == F.col("__inv_co"), F.col("invoice_aged_days"),
+                  F.col("__inv_lo"), F.col("__inv_hi"), "inner")
+    rows = b.select(
+        "period_end", "entry_no", "company", "customer_no", "document_no", "currency", "posting_date",
+        F.col("currency").alias("currency_lcy"), "document_date", "due_date",
+        F.col("amount_lcy").cast(MONEY).alias("balance_lcy"), F.col("amount").cast(MONEY).alias("balance"),
+        F.col("debit_lcy").cast(MONEY).alias("invoice_amount_lcy"), F.col("debit").cast(MONEY).alias("invoice_amount"),
+        "due_aged_days", "invoice_aged_days", F.col("__due_id").alias("bucket_by_due"),
+        F.col("__inv_id").alias("bucket_by_invoice"), F.lit(as_of).alias("ingest_date"))
+    keyed = sequence_key(rows, ["period_end", "company", "entry_no", "customer_no", "document_no", "due_aged_days",
+                                "bucket_by_due", "bucket_by_invoice", "balance"],
+                         groups=["period_end", "company"], block_col="entry_no")
+    return keyed.select(*MATCHED_COLUMNS)
