@@ -27,9 +27,10 @@ _READ_NULL = "\u0001"
 def read_manifest_files(spark: SparkSession, root: str, name: str = "info.json") -> DataFrame:
     """Every ``name`` file anywhere under ``root`` as ``(path, body, modified_at)``.
 
-    Read as binary files so that empty files are kept (a text read drops
-    them) and decoded as UTF-8 on the executors.  A folder without the file
-    cannot be seen by a listing and so is not reported.
+    Read as binary files and decoded as UTF-8 on the executors.  Two kinds
+    of bad file cannot be seen by a Spark listing and so never reach the
+    rejects: a folder without the file, and a zero-byte file (Spark's file
+    sources skip empty files).
     """
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", name)
            .option("recursiveFileLookup", "true").load(root))
