@@ -39,17 +39,21 @@ def band_join(
     how: str = "left",
     upper_inclusive: bool = True,
     max_rows: int = BROADCAST_MAX_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Equi-join plus ``lo <= value <= hi`` (``< hi`` when not inclusive).
 
     The equality part keeps it a hash join; the band condition is evaluated on
-    the matches only.  ``bands`` is broadcast when its size is proven small.
-    Several matching bands give several rows; with ``how='left'`` a value in
-    no band keeps one row with NULL band columns.
+    the matches only.  ``bands`` is broadcast when its size is proven small
+    (pass ``small`` when the caller already checked).  Several matching bands
+    give several rows; with ``how='left'`` a value in no band keeps one row
+    with NULL band columns.
     """
     upper = value <= hi if upper_inclusive else value < hi
     cond = on & (value >= lo) & upper
-    return df.join(checked_broadcast(bands, max_rows), cond, how)
+    if small is None:
+        small = fits_broadcast(bands, max_rows)
+    return df.join(F.broadcast(bands) if small else bands, cond, how)
 
 
 def disjoint_bands(

@@ -61,6 +61,7 @@ def expand_month_ends(
     open_ended: Column | None = None,
     end_inclusive: bool = True,
     out: str = "period_end",
+    extra: tuple[Column, _dt.date] | None = None,
 ) -> DataFrame:
     """Pair each row with every period end inside its validity interval.
 
@@ -73,6 +74,10 @@ def expand_month_ends(
     :func:`month_end_periods`.  Candidate months come from the interval's
     bounds, clamped to the period range, and the exact date test is applied
     after the explode, since the last month may be partial.
+
+    ``extra=(condition, date)`` also pairs every row where ``condition``
+    holds with ``date`` itself, in the same pass, and keeps interval periods
+    equal to ``date`` out (the extra rule replaces the interval rule there).
     """
     last_idx = _months_between(start, last_period)
     if last_idx < 0:
@@ -92,10 +97,17 @@ def expand_month_ends(
     months = F.when(
         lo.isNotNull() & hi.isNotNull() & (lo <= hi), F.sequence(lo, hi)
     )
+    if extra is not None:
+        # Index -1 stands for the extra date.
+        months = F.concat(F.coalesce(months, F.array().cast("array<int>")),
+                          F.when(F.coalesce(extra[0], F.lit(False)), F.array(F.lit(-1))).otherwise(
+                              F.array().cast("array<int>")))
     idx_col = f"__{out}_idx"
     expanded = df.withColumn(idx_col, F.explode(months))
     pe = period_end_for(F.col(idx_col), start, last_period)
-    expanded = expanded.withColumn(out, pe).drop(idx_col)
+    if extra is not None:
+        pe = F.when(F.col(idx_col) == -1, F.lit(extra[1])).otherwise(pe)
+    expanded = expanded.withColumn(out, pe)
     pe_col = F.col(out)
     keep = lo_date <= pe_col
     if valid_to is not None:
@@ -103,4 +115,7 @@ def expand_month_ends(
         if open_ended is not None:
             upper = F.coalesce(open_ended, F.lit(False)) | upper
         keep = keep & upper
-    return expanded.where(keep & (pe_col >= F.lit(start)))
+    keep = keep & (pe_col >= F.lit(start))
+    if extra is not None:
+        keep = (F.col(idx_col) == -1) | (keep & (pe_col != F.lit(extra[1])))
+    return expanded.where(keep).drop(idx_col)

@@ -59,8 +59,8 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.02, support: float
     spark = df.sparkSession
     items = df.select(key).stat.freqItems([key], support).first()[0] or []
     cands = spark.createDataFrame([(c,) for c in items if c is not None], f"{key} string")
-    total = df.agg(F.count(F.lit(1)).alias("__total"))
+    total = df.select(F.count(F.lit(1))).scalar()
     counts = (df.join(checked_broadcast(cands), key, "left_semi")
               .groupBy(key).agg(F.count(F.lit(1)).alias("rows")))
-    out = counts.crossJoin(F.broadcast(total)).withColumn("share", F.col("rows") / F.col("__total"))
+    out = counts.withColumn("share", F.col("rows") / total)
     return out.where(F.col("share") >= min_share).select(key, "rows", "share")

@@ -249,9 +249,9 @@ def weekly_scorecard(readings: DataFrame, as_of: _dt.date, sites: list[str] | No
                 .agg(*[F.sum(F.when(d.between(F.lit(a), F.lit(b)), v)).alias(n) for n, (a, b) in sums.items()]))
     card = rows.join(measures, (F.col("equipment_group") == F.col("__g")) & (F.col("equipment_code") == F.col("__c"))
                      & (F.col("site_name") == F.col("__s")), "left").drop("__g", "__c", "__s")
-    # Exactly one row (a global aggregate), so broadcasting it is safe at any scale.
-    counts = F.broadcast(observed_days(readings, as_of))
-    card = card.crossJoin(counts)
+    # One row of table-wide day counts, attached as a scalar subquery.
+    counts = observed_days(readings, as_of).select(F.struct(*DAY_COUNTS)).scalar()
+    card = card.withColumns({c: counts[c] for c in DAY_COUNTS})
     subtotals = (card.where(F.trim("equipment_group").isin(subtotal_groups))
                  .groupBy(F.concat(F.lit("Total "), F.col("equipment_group")).alias("equipment_group"),
                           F.lit(None).cast("string").alias("equipment_code"), "site_name")

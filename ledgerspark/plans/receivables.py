@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import SENTINEL_DATE, as_date, company_key, is_sentinel
-from ledgerspark.operators.joins import band_join, checked_broadcast, disjoint_bands
+from ledgerspark.operators.joins import band_join, checked_broadcast, disjoint_bands, fits_broadcast
 from ledgerspark.operators.periods import expand_month_ends
 from ledgerspark.operators.windows import sequence_key
 from ledgerspark.sources.tables import SCHEMAS, require
@@ -129,11 +129,12 @@ def _attach_buckets(df: DataFrame, buckets: DataFrame, company: Column) -> DataF
     """Left band joins for due age and invoice age; every matching band adds a row."""
     due = _bands(buckets, "__due")
     inv = _bands(buckets, "__inv")
+    small = fits_broadcast(buckets)
     df = df.withColumn("__co", company)
     df = band_join(df, due, F.col("__co") == F.col("__due_co"), F.col("due_aged_days"),
-                   F.col("__due_lo"), F.col("__due_hi"), "left")
+                   F.col("__due_lo"), F.col("__due_hi"), "left", small=small)
     df = band_join(df, inv, F.col("__co") == F.col("__inv_co"), F.col("invoice_aged_days"),
-                   F.col("__inv_lo"), F.col("__inv_hi"), "left")
+                   F.col("__inv_lo"), F.col("__inv_hi"), "left", small=small)
     return (df.withColumnRenamed("__due_id", "bucket_by_due")
               .withColumnRenamed("__inv_id", "bucket_by_invoice")
               .drop("__co", "__due_co", "__due_lo", "__due_hi", "__inv_co", "__inv_lo", "__inv_hi"))
@@ -263,13 +264,12 @@ def legacy_rows(
                "left")
     j = j.withColumn("due_date", F.when(F.col("initial_due_date") == _sentinel(), F.col("si_due_date"))
                      .otherwise(F.col("initial_due_date")))
-    # Closed periods: posted by the month end and not closed before it.
-    past = expand_month_ends(j, F.col("posting_date"), F.col("h_closed_at"), start=start,
-                             last_period=as_of, open_ended=F.col("h_closed_at") == _sentinel())
-    past = past.where(F.col("period_end") != F.lit(as_of))
-    # The current period is "today" and uses the open flag alone.
-    today = j.where(F.col("h_is_open") == 1).withColumn("period_end", F.lit(as_of))
-    both = past.unionByName(today)
+    # Month ends before today: posted by the month end and not closed before
+    # it.  Today (as_of) is one more period that uses the open flag alone;
+    # both come from one explode.
+    both = expand_month_ends(j, F.col("posting_date"), F.col("h_closed_at"), start=start,
+                             last_period=as_of, open_ended=F.col("h_closed_at") == _sentinel(),
+                             extra=(F.col("h_is_open") == 1, as_of))
     g = checked_broadcast(setup.select(company_key("company").alias("g_company"),
                                        F.col("lcy_code").alias("g_lcy")))
     grouped = (
@@ -283,13 +283,15 @@ def legacy_rows(
         .join(g, F.col("company") == F.col("g_company"), "left")
     )
     aged = _age(grouped)
-    first_band = disjoint_bands(
-        buckets.where(F.col("bucket_type") == 1), ["company"], "from_days", "to_days", "bucket_id", "min")
+    type1 = buckets.where(F.col("bucket_type") == 1)
+    first_band = disjoint_bands(type1, ["company"], "from_days", "to_days", "bucket_id", "min")
+    # Segments are at most twice the band rows, so the band table's size bounds them.
+    small = fits_broadcast(type1)
     for age, out in (("due_aged_days", "bucket_by_due"), ("invoice_aged_days", "bucket_by_invoice")):
         seg = first_band.select(F.col("company").alias("__b_co"), F.col("seg_lo").alias("__b_lo"),
                                 F.col("seg_hi").alias("__b_hi"), F.col("bucket_id").alias(out))
         aged = band_join(aged, seg, F.col("company") == F.col("__b_co"), F.col(age),
-                         F.col("__b_lo"), F.col("__b_hi"), "left").drop("__b_co", "__b_lo", "__b_hi")
+                         F.col("__b_lo"), F.col("__b_hi"), "left", small=small).drop("__b_co", "__b_lo", "__b_hi")
     return aged.select(
         "period_end", "entry_no", "company", "customer_no", "document_no",
         F.col("g_lcy").alias("currency_lcy"), "posting_date",
@@ -619,16 +621,22 @@ def fill_default_buckets(buckets: DataFrame, companies: DataFrame, template: str
     """Complete band configuration: template bands copied to every company without bands.
 
     ``companies`` has one column, ``company``.  A company with any band row
-    (same spelling) gets nothing new.  The template is one company's band
-    rows, a configuration of bounded size; it is checked before being
-    broadcast to the companies that lack bands.  Exact repeats are removed.
+    (same spelling) gets nothing new.  The template company's band rows are
+    gathered into one array by a scalar subquery (after a check that they
+    are few) and each missing company explodes its copy, so no join pairs
+    the two sides.  Exact repeats are removed.
     """
     require(buckets, BUCKET_COLUMNS, "aging_bucket")
     configured = buckets.select(F.col("company").alias("__c")).distinct()
     missing = (companies.select("company").distinct()
                .join(configured, F.col("company").eqNullSafe(F.col("__c")), "left_anti"))
     tmpl = buckets.where(F.col("company") == template).drop("company")
-    copies = missing.crossJoin(checked_broadcast(tmpl))
+    band_cols = [c for c in BUCKET_COLUMNS if c != "company"]
+    if fits_broadcast(tmpl):
+        rows = tmpl.select(F.collect_list(F.struct(*band_cols))).scalar()
+        copies = missing.select("company", F.inline(rows))
+    else:
+        copies = missing.crossJoin(tmpl)
     return buckets.select(*BUCKET_COLUMNS).unionByName(copies.select(*BUCKET_COLUMNS)).distinct()
 
 
