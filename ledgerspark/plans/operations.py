@@ -56,7 +56,12 @@ def rule_sides(df: DataFrame, keys: list[str], value: str, rules: list[Rule]) ->
     """
     tags = F.array(*[F.when(r.when, F.struct(F.lit(r.metric).alias("metric"), F.lit(r.sign).alias("sign")))
                      for r in rules])
-    tagged = (df.select(*keys, F.col(value).alias("__v"), F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("__t"))
+    # Rows matching no rule are dropped first; the test is on stored columns,
+    # so it reaches the Parquet scan as a pushed filter.
+    any_rule = rules[0].when
+    for r in rules[1:]:
+        any_rule = any_rule | r.when
+    tagged = (df.where(any_rule).select(*keys, F.col(value).alias("__v"), F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("__t"))
               .select(*keys, "__v", F.col("__t.metric").alias("metric"), F.col("__t.sign").alias("__sign")))
     return tagged.groupBy("metric", *keys, "__sign").agg(F.sum("__v").alias("__s"))
 
@@ -251,7 +256,8 @@ def weekly_scorecard(readings: DataFrame, as_of: _dt.date, sites: list[str] | No
                      & (F.col("site_name") == F.col("__s")), "left").drop("__g", "__c", "__s")
     # One row of table-wide day counts, attached as a scalar subquery.
     counts = observed_days(readings, as_of).select(F.struct(*DAY_COUNTS)).scalar()
-    card = card.withColumns({c: counts[c] for c in DAY_COUNTS})
+    card = card.withColumn("__counts", counts)
+    card = card.withColumns({c: F.col("__counts")[c] for c in DAY_COUNTS}).drop("__counts")
     subtotals = (card.where(F.trim("equipment_group").isin(subtotal_groups))
                  .groupBy(F.concat(F.lit("Total "), F.col("equipment_group")).alias("equipment_group"),
                           F.lit(None).cast("string").alias("equipment_code"), "site_name")
