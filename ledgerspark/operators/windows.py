@@ -85,3 +85,26 @@ def first_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> Dat
     """Keep the first row of each key group in ``order_by`` order."""
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
+def window_sums(value: Column, day: Column, windows: dict[str, tuple]) -> list[Column]:
+    """One conditional sum per named inclusive day window, for a single aggregate pass.
+
+    An empty window sums to NULL, as a correlated sum over no rows would.
+    """
+    return [F.sum(F.when(day.between(F.lit(a), F.lit(b)), value)).alias(n) for n, (a, b) in windows.items()]
+
+
+def append_subtotals(df: DataFrame, keys: list[str], label_col: str, measures: list[str], where: Column,
+                     prefix: str = "Total ", blank: list[str] | None = None) -> DataFrame:
+    """Add one subtotal row per (label, other keys) of the rows matching ``where``.
+
+    The subtotal's label is ``prefix + label``; columns in ``blank`` are NULL
+    on subtotal rows; measures are summed (NULL when all are NULL).
+    """
+    blank = blank or []
+    group = [F.concat(F.lit(prefix), F.col(label_col)).alias(label_col)]
+    group += [F.lit(None).cast(df.schema[k].dataType).alias(k) if k in blank else F.col(k)
+              for k in keys if k != label_col]
+    sub = df.where(where).groupBy(*group).agg(*[F.sum(m).alias(m) for m in measures])
+    return df.unionByName(sub, allowMissingColumns=True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.records import drop_unnamed, promote_header, tag_reason
 from ledgerspark.sources.tables import require
 
 # Reasons a manifest is skipped, in the order they are checked.
@@ -38,18 +39,18 @@ def validate_manifests(files: DataFrame, body: str = "body") -> DataFrame:
     labels = F.variant_get(v, "$.metadata.labels", "variant")
     items = F.try_variant_get(v, "$.metadata.labels", "array<variant>")
     all_strings = F.forall(items, lambda x: F.schema_of_variant(x) == "STRING")
-    reason = (
-        F.when(text.isNull(), F.lit("missing_file"))
-        .when(text == "", F.lit("empty_file"))
-        .when(v.isNull() | ~F.coalesce(kind.startswith("OBJECT"), F.lit(False)), F.lit("bad_json"))
-        .when(~(_has_key(keys, "title") & _has_key(keys, "pipelineId") & _has_key(keys, "metadata"))
-              | labels.isNull(), F.lit("missing_key"))
-        .when(F.is_variant_null(labels), F.lit("null_labels"))
-        .when(items.isNull() | ~F.coalesce(all_strings, F.lit(False)), F.lit("bad_labels"))
-    )
+    checks = [
+        ("missing_file", text.isNull()),
+        ("empty_file", text == ""),
+        ("bad_json", v.isNull() | ~F.coalesce(kind.startswith("OBJECT"), F.lit(False))),
+        ("missing_key", ~(_has_key(keys, "title") & _has_key(keys, "pipelineId") & _has_key(keys, "metadata"))
+         | labels.isNull()),
+        ("null_labels", F.is_variant_null(labels)),
+        ("bad_labels", items.isNull() | ~F.coalesce(all_strings, F.lit(False))),
+    ]
     tags = F.array_join(F.transform(items, lambda x: F.variant_get(x, "$", "string")), "|")
-    return files.select(
-        "*", reason.alias("reason"),
+    return tag_reason(files, checks).select(
+        "*",
         F.variant_get(v, "$.title", "string").alias("title"),
         F.variant_get(v, "$.pipelineId", "string").alias("pipelineID"),
         tags.alias("tags"))
@@ -81,9 +82,8 @@ def _sheet_layout(cells: DataFrame, sheet: str, header_row: int, key: str) -> tu
     """(kept columns, data-row grid, per-file cut) of one sheet in every file."""
     require(cells, ["file", "sheet", "row_no", "col_no", "value"], "sheet_cell")
     c = cells.where(F.col("sheet") == sheet)
-    header = c.where(F.col("row_no") == header_row).select("file", "col_no", F.col("value").alias("header"))
-    kept = header.where(F.col("header").isNotNull() & (F.col("header") != "")
-                        & ~F.lower(F.col("header")).contains("unnamed"))
+    header = promote_header(c, header_row, ["file"])
+    kept = drop_unnamed(header)
     account_col = (header.where(F.col("header") == key).groupBy("file")
                    .agg(F.min("col_no").alias("account_col")))
     files = c.groupBy("file").agg(F.max("row_no").alias("last_row"))

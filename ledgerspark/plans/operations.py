@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import as_date, safe_ratio
+from ledgerspark.operators.windows import append_subtotals, window_sums
 from ledgerspark.sources.tables import require
 
 MONEY = "decimal(18,2)"
@@ -251,18 +252,16 @@ def weekly_scorecard(readings: DataFrame, as_of: _dt.date, sites: list[str] | No
     measures = (_reading_days(r.where(_day_range_filter(sums)))
                 .groupBy(F.col("equipment_group").alias("__g"), F.col("equipment_code").alias("__c"),
                          F.col("site_name").alias("__s"))
-                .agg(*[F.sum(F.when(d.between(F.lit(a), F.lit(b)), v)).alias(n) for n, (a, b) in sums.items()]))
+                .agg(*window_sums(v, d, sums)))
     card = rows.join(measures, (F.col("equipment_group") == F.col("__g")) & (F.col("equipment_code") == F.col("__c"))
                      & (F.col("site_name") == F.col("__s")), "left").drop("__g", "__c", "__s")
     # One row of table-wide day counts, attached as a scalar subquery.
     counts = observed_days(readings, as_of).select(F.struct(*DAY_COUNTS)).scalar()
     card = card.withColumn("__counts", counts)
     card = card.withColumns({c: F.col("__counts")[c] for c in DAY_COUNTS}).drop("__counts")
-    subtotals = (card.where(F.trim("equipment_group").isin(subtotal_groups))
-                 .groupBy(F.concat(F.lit("Total "), F.col("equipment_group")).alias("equipment_group"),
-                          F.lit(None).cast("string").alias("equipment_code"), "site_name")
-                 .agg(*[F.sum(c).alias(c) for c in SCORECARD_SUMS + DAY_COUNTS]))
-    allrows = card.unionByName(subtotals)
+    allrows = append_subtotals(card, ["equipment_group", "equipment_code", "site_name"], "equipment_group",
+                               SCORECARD_SUMS + DAY_COUNTS, F.trim("equipment_group").isin(subtotal_groups),
+                               blank=["equipment_code"])
     wtd_avg = safe_ratio("wtd", "days_wtd")
     mtd_avg = safe_ratio("mtd", "days_mtd")
     return allrows.select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import SENTINEL_DATE, as_date, company_key
 from ledgerspark.operators.materialize import materialize
+from ledgerspark.operators.records import tag_reason
 from ledgerspark.sources.tables import SCHEMAS, require
 
 MONEY = "decimal(18,2)"
@@ -181,12 +182,10 @@ def tag_readings(readings: DataFrame) -> DataFrame:
     firsts = tagged.groupBy(*cols).agg(F.min("__id").alias("__first")).select("__first")
     j = tagged.join(firsts, F.col("__id") == F.col("__first"), "left")
     v, g = F.col("unit_value"), F.col("equipment_group")
-    reason = (F.when(v.isNull(), F.lit("null_value"))
-              .when(F.col("equipment_code").isNull(), F.lit("null_equipment"))
-              .when(g != F.trim(g), F.lit("untrimmed_group"))
-              .when(v < 0, F.lit("negative_value"))
-              .when(F.col("__first").isNull(), F.lit("repeat")))
-    return j.select(*cols, reason.alias("reason"))
+    checks = [("null_value", v.isNull()), ("null_equipment", F.col("equipment_code").isNull()),
+              ("untrimmed_group", g != F.trim(g)), ("negative_value", v < 0),
+              ("repeat", F.col("__first").isNull())]
+    return tag_reason(j, checks).select(*cols, "reason")
 
 
 def entry_header_check(entries: DataFrame, detail: DataFrame) -> DataFrame:

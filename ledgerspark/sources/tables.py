@@ -116,3 +116,17 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
         require(df, {c: spec.get(c) for c in columns}, name)
         return df.select(*columns)
     return require(df, spec, name)
+
+
+def conform(df: DataFrame, mapping: dict[str, tuple[str, str]]) -> DataFrame:
+    """Select and rename awkwardly named source columns with explicit casts.
+
+    ``mapping`` is ``{new_name: (source_name, spark_type)}``; source names may
+    hold dots, spaces or keywords (they are quoted with backticks).
+    """
+    from pyspark.sql import functions as F
+
+    missing = [src for src, _ in mapping.values() if src not in df.columns]
+    if missing:
+        raise ValueError(f"missing source columns: {missing}")
+    return df.select(*[F.col(f"`{src}`").cast(typ).alias(new) for new, (src, typ) in mapping.items()])

@@ -114,3 +114,26 @@ def test_scalar_helpers(spark):
     assert [x.k for x in r] == ["11.01-X", None, "a.b"]
     assert [x.code for x in r] == ["10", "Plain", None]
     assert [x.q for x in r] == [0.0, None, 0.75]
+
+
+def test_records_operators(spark):
+    from ledgerspark.operators.records import drop_unnamed, promote_header, split_rejects, take_until_null
+    from ledgerspark.sources.tables import conform
+
+    raw = spark.createDataFrame([("1", "x"), ("2", None)], "`NO.` string, `Customer Name` string")
+    c = conform(raw, {"entry_no": ("NO.", "bigint"), "customer": ("Customer Name", "string")})
+    assert [tuple(r) for r in c.collect()] == [(1, "x"), (2, None)]
+
+    ok, bad = split_rejects(c, [("no_customer", F.col("customer").isNull()), ("big", F.col("entry_no") > 1)])
+    assert [r.entry_no for r in ok.collect()] == [1]
+    assert [(r.entry_no, r.reason) for r in bad.collect()] == [(2, "no_customer")]
+
+    cells = spark.createDataFrame([("f", 4, 0, "Account"), ("f", 4, 1, "Unnamed: 1"), ("f", 4, 2, ""),
+                                   ("f", 4, 3, "Level"), ("f", 5, 0, "x")], "file string, row_no int, col_no int, value string")
+    heads = drop_unnamed(promote_header(cells, 4, ["file"]))
+    assert sorted(r.header for r in heads.collect()) == ["Account", "Level"]
+
+    rows = spark.createDataFrame([("f", 5, "a"), ("f", 6, None), ("f", 7, "b"), ("g", 5, "c")],
+                                 "file string, row_no int, account string")
+    kept = take_until_null(rows, ["file"], "row_no", "account")
+    assert sorted((r.file, r.row_no) for r in kept.collect()) == [("f", 5), ("g", 5)]
