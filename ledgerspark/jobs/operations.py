@@ -53,3 +53,11 @@ def late_readings(spark: SparkSession, root: str) -> DataFrame:
     """Late-arriving readings per site and day."""
     (readings,) = tables(spark, root, "equipment_reading")
     return op.late_readings(readings)
+
+
+def reading_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Readings outside the 5th-95th percentile band of their site and group."""
+    from ledgerspark.plans import approximate as ap
+
+    (readings,) = tables(spark, root, "equipment_reading")
+    return op.reading_outliers(readings, ap.reading_quantiles(readings))

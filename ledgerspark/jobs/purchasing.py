@@ -16,3 +16,8 @@ def purchase_invoice_detail(spark: SparkSession, root: str) -> DataFrame:
 def po_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Purchase-order coverage of invoices and spend per company and month."""
     return pu.po_coverage(purchase_invoice_detail(spark, root))
+
+
+def vendor_spend_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Spend share and PO share per vendor, company and month."""
+    return pu.vendor_concentration(purchase_invoice_detail(spark, root))

@@ -122,3 +122,14 @@ def late_payment_risk(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -
 
     detail, entries = tables(spark, root, "ledger_detail", "ledger_entry")
     return risk.late_payment_scores(detail, entries, as_of)
+
+
+def dso_by_customer(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Days sales outstanding per customer and month end (90-day sales window)."""
+    detail, entries, invoices = tables(spark, root, "ledger_detail", "ledger_entry", "sales_invoice")
+    return rc.days_sales_outstanding(detail, entries, invoices, as_of)
+
+
+def aging_trend(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Change of each customer's overdue balance between consecutive month ends."""
+    return rc.overdue_trend(_rows(spark, root, as_of))

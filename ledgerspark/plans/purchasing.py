@@ -77,3 +77,18 @@ def po_coverage(detail: DataFrame) -> DataFrame:
         "invoice_ratio": safe_ratio("invoices_with_po", "invoices"),
         "amount_ratio": safe_ratio("amount_with_po", "total_amount"),
     })
+
+
+def vendor_concentration(detail: DataFrame) -> DataFrame:
+    """Spend per vendor, company and posting month, its share of the company-month and its PO share."""
+    from pyspark.sql import Window
+
+    v = (detail.groupBy("company", F.last_day("posting_date").alias("posting_month"), "vendor_no")
+         .agg(F.sum("amount").cast(MONEY).alias("spend"),
+              F.sum(F.when(F.col("po_no").isNotNull(), F.col("amount")).otherwise(F.lit(0))).cast(MONEY)
+              .alias("spend_with_po"),
+              F.countDistinct("invoice_no").alias("invoices")))
+    w = Window.partitionBy("company", "posting_month")
+    return v.select("company", "posting_month", "vendor_no", "invoices", "spend", "spend_with_po",
+                    safe_ratio(F.col("spend"), F.sum("spend").over(w)).alias("spend_share"),
+                    safe_ratio(F.col("spend_with_po"), F.col("spend")).alias("po_share"))

@@ -734,3 +734,46 @@ def matched_aging(detail: DataFrame, entries: DataFrame, buckets: DataFrame, as_
                                 "bucket_by_due", "bucket_by_invoice", "balance"],
                          groups=["period_end", "company"], block_col="entry_no")
     return keyed.select(*MATCHED_COLUMNS)
+
+
+def days_sales_outstanding(detail: DataFrame, entries: DataFrame, invoices: DataFrame, as_of: _dt.date,
+                           window_days: int = 90, start: _dt.date = DEFAULT_START) -> DataFrame:
+    """Days sales outstanding per customer and month end.
+
+    ``dso = balance / sales * window_days``, where ``balance`` is what the
+    customer owed at the month end (:func:`customer_balances`) and ``sales``
+    the customer's posted sales invoice amounts in the ``window_days`` days
+    up to it.  The trailing window is an interval expansion too: an invoice
+    counts at every month end from its posting date to ``window_days - 1``
+    days later.
+    """
+    bal = customer_balances(detail, entries, as_of, start)
+    si = invoices.select(company_key("company").alias("company"), "customer_no",
+                         as_date("posting_date").alias("posting_date"), "amount")
+    x = expand_month_ends(si, F.col("posting_date"), F.date_add(F.col("posting_date"), window_days - 1),
+                          start=start, last_period=as_of - _dt.timedelta(days=1))
+    sales = x.groupBy("period_end", "company", "customer_no").agg(F.sum("amount").cast(MONEY).alias("sales"))
+    j = bal.join(sales, ["period_end", "company", "customer_no"], "full")
+    from ledgerspark.functions.columns import safe_ratio
+
+    return j.select("period_end", "company", "customer_no", "balance",
+                    F.coalesce(F.col("sales"), F.lit(0).cast(MONEY)).alias("sales"),
+                    (safe_ratio(F.col("balance"), F.coalesce(F.col("sales"), F.lit(0)))
+                     * F.lit(float(window_days))).alias("dso"))
+
+
+def overdue_trend(snapshot_rows: DataFrame) -> DataFrame:
+    """Each customer's overdue balance per month end and its change from the previous month end.
+
+    Overdue means a negative due age.  The window runs per customer over its
+    month ends only, a few hundred rows at most.
+    """
+    o = (snapshot_rows.groupBy("period_end", company_key("company").alias("company"), "customer_no")
+         .agg(F.coalesce(F.sum(F.when(F.col("due_aged_days") < 0, F.col("balance"))), F.lit(0)).cast(MONEY)
+              .alias("overdue"),
+              F.sum("balance").cast(MONEY).alias("balance")))
+    w = Window.partitionBy("company", "customer_no").orderBy("period_end")
+    prev = F.lag("overdue").over(w)
+    return o.select("period_end", "company", "customer_no", "balance", "overdue",
+                    prev.alias("previous_overdue"), (F.col("overdue") - F.coalesce(prev, F.lit(0))).cast(MONEY)
+                    .alias("change"))
