@@ -6,11 +6,13 @@ per-company aging bands.  Dates arrive as timestamps and are compared as
 dates.  ``as_of`` is the run's "today"; the newest month-end period ends the
 day before it.
 
-Layout for scale: detail rows are pre-aggregated and hash-partitioned once by
-``(company, entry_no)``.  The header join, the netting aggregate, the month
-expansion and the regrouping all keep that partitioning, so the largest table
-is shuffled once.  Month expansion is a generator, not a join; aging bands are
-broadcast only after their size is checked.
+Layout for scale: detail movements are summed map-side before anything is
+shuffled (partial aggregation collapses even an entry with millions of
+movements to one row per posting date), and only those sums are joined to
+the headers on ``(company, entry_no)``.  The netting aggregate, the month
+expansion and the regrouping after the join reuse the join's partitioning.
+Month expansion is a generator, not a join; aging bands are broadcast only
+after their size is checked.
 """
 
 from __future__ import annotations
@@ -98,16 +100,14 @@ def _entry_dates(entries: DataFrame, prefix: str = "h_") -> DataFrame:
 
 
 def _netted_detail(detail: DataFrame, keys: list[str]) -> DataFrame:
-    """Sum detail movements sharing ``keys``, partitioned by (company, entry_no).
+    """Sum detail movements sharing ``keys`` (which include company and entry_no).
 
     Joins multiply rows uniformly, so summing before the header join gives the
-    same totals while shuffling fewer rows.  The explicit partitioning is
-    inherited by every later step keyed on (company, entry_no).
+    same totals; the partial aggregate runs before the shuffle, so a hot entry
+    or customer never moves its raw movements.
     """
     d = _detail_dates(detail)
-    return (d.repartition("company", "entry_no")
-            .groupBy(*keys)
-            .agg(*[F.sum(c).alias(c) for c in ("amount", "amount_lcy", "debit", "debit_lcy")]))
+    return d.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("amount", "amount_lcy", "debit", "debit_lcy")])
 
 
 def _age(df: DataFrame, due: str = "due_date", doc: str = "document_date") -> DataFrame:
@@ -327,8 +327,13 @@ BY_POSTING_COLUMNS = [c for c in SNAPSHOT_COLUMNS if c not in ("currency_lcy", "
 
 
 def _resolved_detail(detail: DataFrame, entries: DataFrame, extra_header: list[str]) -> DataFrame:
-    """Detail movements with header fallbacks (detail value, else header value)."""
-    d = _detail_dates(detail).repartition("company", "entry_no")
+    """Detail movement sums with header fallbacks (detail value, else header value).
+
+    Movements are summed per their own descriptive fields before the join;
+    the fallbacks are applied after it, group by group.
+    """
+    d = _netted_detail(detail, ["company", "entry_no", "entry_type", "customer_no", "document_no",
+                                "posting_date", "initial_due_date", "currency"])
     h = _entry_dates(entries).select("h_company", "h_entry_no", "h_customer_no", "h_document_no",
                                      "h_currency", "h_posting_date", "h_due_date", *extra_header)
     j = _join_headers(d, h)
@@ -421,7 +426,7 @@ def running_balance_by_period(detail: DataFrame, entries: DataFrame, as_of: _dt.
     balance runs over posting dates, equal dates sharing a value.
     """
     _check(detail, entries)
-    d = _detail_dates(detail).repartition("company", "entry_no")
+    d = _netted_detail(detail, ["company", "entry_no", "customer_no", "document_no", "posting_date"])
     h = _entry_dates(entries).select("h_company", "h_entry_no", "h_customer_no", "h_document_no", "h_closed_at")
     j = _join_headers(d, h)
     base = (j.groupBy("company",
@@ -685,7 +690,7 @@ def matched_aging(detail: DataFrame, entries: DataFrame, buckets: DataFrame, as_
     last_period = as_of - _dt.timedelta(days=1)
     h = _entry_dates(entries).select("h_company", "h_entry_no", "h_customer_no", "h_document_no", "h_currency",
                                      "h_posting_date", "h_due_date", "h_document_date", "h_closed_at")
-    d = _detail_dates(detail).repartition("company", "entry_no")
+    d = _detail_dates(detail)
     j = _join_headers(d, h).select(
         "company", "entry_no", "entry_type",
         F.coalesce("customer_no", "h_customer_no").alias("customer_no"),
