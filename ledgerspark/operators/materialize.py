@@ -1,15 +1,19 @@
 """Reliable materialisation of intermediate results.
 
 Long lineages (the aging expands every entry over years of month ends) are
-cut with ``DataFrame.checkpoint()``, which writes to the shared folder named
-by ``spark.checkpoint.dir``: it survives executor loss, unlike caching or
-local checkpoints.  The folder comes from the session; only a local-mode
-session without one gets a fresh temporary folder.
+cut by writing the intermediate result as a Parquet table into the shared
+folder named by ``spark.checkpoint.dir`` and reading it back: it survives
+executor loss, unlike caching or local checkpoints, and Parquet is compact
+and columnar, so the read-back scans only the columns used.  The folder
+comes from the session; only a local-mode session without one gets a fresh
+temporary folder.
 """
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and read it back from there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a new table under the checkpoint folder and read it back."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
