@@ -108,3 +108,42 @@ def append_subtotals(df: DataFrame, keys: list[str], label_col: str, measures: l
               for k in keys if k != label_col]
     sub = df.where(where).groupBy(*group).agg(*[F.sum(m).alias(m) for m in measures])
     return df.unionByName(sub, allowMissingColumns=True)
+
+
+def skew_safe_running_sums(
+    df: DataFrame,
+    partition_by: list[str],
+    order_by: list[str],
+    values: dict[str, str],
+    blocks: int | None = None,
+) -> DataFrame:
+    """Row-by-row running sums of ``values`` (source -> output) per ``partition_by`` group.
+
+    Equivalent to ``sum(v) over (partition by .. order by .. rows between
+    unbounded preceding and current row)`` (NULLs last), but no window ever
+    holds a whole group: the rows are range-partitioned on the full order
+    into ``blocks`` contiguous ranges (so even one huge key splits across
+    blocks), written once as a table so block numbers stay fixed, summed per
+    group and block, turned into per-block starting offsets by a window over
+    the small per-block totals, and added to a running sum inside each block.
+    """
+    spark = df.sparkSession
+    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*partition_by, *order_by]
+    ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys])
+    d = materialize(ranged.withColumn("__block", F.spark_partition_id()))
+    totals = d.groupBy(*partition_by, "__block").agg(*[F.sum(src).alias(f"__t_{dst}") for src, dst in values.items()])
+    before = (Window.partitionBy(*partition_by).orderBy("__block")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(
+        *[F.col(k).alias(f"__o_{k}") for k in partition_by], F.col("__block").alias("__o_block"),
+        *[F.coalesce(F.sum(f"__t_{dst}").over(before), F.lit(0)).alias(f"__off_{dst}") for dst in values.values()])
+    cond = d["__block"] == offsets["__o_block"]
+    for k in partition_by:
+        cond = cond & d[k].eqNullSafe(offsets[f"__o_{k}"])
+    j = d.join(offsets, cond)
+    w = (Window.partitionBy(*partition_by, "__block").orderBy(*[_asc(c) for c in order_by])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = j.withColumns({dst: F.sum(src).over(w) + F.col(f"__off_{dst}") for src, dst in values.items()})
+    drop = ["__block", "__o_block", *[f"__o_{k}" for k in partition_by], *[f"__off_{d_}" for d_ in values.values()]]
+    return out.drop(*drop)

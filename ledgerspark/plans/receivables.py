@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.columns import SENTINEL_DATE, as_date, company_key, is_sentinel
 from ledgerspark.operators.joins import band_join, checked_broadcast, disjoint_bands, fits_broadcast
 from ledgerspark.operators.periods import expand_month_ends
-from ledgerspark.operators.windows import sequence_key
+from ledgerspark.operators.windows import sequence_key, skew_safe_running_sums
 from ledgerspark.sources.tables import SCHEMAS, require
 
 # First month of aging history.
@@ -537,39 +537,25 @@ def payment_matches(detail: DataFrame, entries: DataFrame) -> DataFrame:
                         settled.alias("settled"))
 
 
-def customer_running_total(detail: DataFrame, block_size: int = 1 << 16, normalise: bool = True) -> DataFrame:
+def customer_running_total(detail: DataFrame, blocks: int | None = None, normalise: bool = True) -> DataFrame:
     """Cumulative balance of each customer's movements in entry order.
 
     Order within (company, '.'-spelled unless ``normalise`` is false, and
     customer) is entry number, entry type, posting date and detail number,
-    row by row.  One customer may hold a large share of the ledger, so each
-    customer's rows are split into blocks of ``block_size`` entry numbers:
-    blocks are summed in parallel, a small table of block totals gives each
-    block's starting balance, and the running sum inside a block adds it.
+    row by row.  One customer, or even one entry, may hold a large share of
+    the ledger, so the running sum is computed over contiguous blocks of the
+    order with per-block offsets (see ``skew_safe_running_sums``).
     """
     require(detail, ["company", "customer_no", "detail_no", "entry_no", "entry_type", "posting_date", "amount",
                      "amount_lcy"], "ledger_detail")
     co = company_key("company") if normalise else F.col("company")
     d = detail.select(co.alias("company"), "customer_no", "detail_no", "entry_no",
-                      "entry_type", as_date("posting_date").alias("posting_date"), "amount", "amount_lcy",
-                      F.floor(F.col("entry_no") / F.lit(block_size)).alias("__block"))
-    keys = ["company", "customer_no"]
-    totals = d.groupBy(*keys, "__block").agg(F.sum("amount").alias("__ba"), F.sum("amount_lcy").alias("__bl"))
-    wb = (Window.partitionBy(*keys).orderBy(F.col("__block").asc_nulls_last())
-          .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(
-        F.col("company").alias("__o_co"), F.col("customer_no").alias("__o_cu"), F.col("__block").alias("__o_b"),
-        F.coalesce(F.sum("__ba").over(wb), F.lit(0)).alias("__off_a"),
-        F.coalesce(F.sum("__bl").over(wb), F.lit(0)).alias("__off_l"))
-    j = d.join(offsets, d["company"].eqNullSafe(offsets["__o_co"]) & d["customer_no"].eqNullSafe(offsets["__o_cu"])
-               & d["__block"].eqNullSafe(offsets["__o_b"]))
-    order = [F.col(c).asc_nulls_last() for c in ("entry_no", "entry_type", "posting_date", "detail_no")]
-    w = (Window.partitionBy(*keys, "__block").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return j.select(
-        "company", "customer_no", "detail_no", "entry_no", "entry_type", "posting_date", "amount",
-        (F.sum("amount").over(w) + F.col("__off_a")).cast(MONEY).alias("running_balance"),
-        (F.sum("amount_lcy").over(w) + F.col("__off_l")).cast(MONEY).alias("running_balance_lcy"))
+                      "entry_type", as_date("posting_date").alias("posting_date"), "amount", "amount_lcy")
+    out = skew_safe_running_sums(d, ["company", "customer_no"], ["entry_no", "entry_type", "posting_date", "detail_no"],
+                                 {"amount": "running_balance", "amount_lcy": "running_balance_lcy"}, blocks)
+    return out.select("company", "customer_no", "detail_no", "entry_no", "entry_type", "posting_date", "amount",
+                      F.col("running_balance").cast(MONEY).alias("running_balance"),
+                      F.col("running_balance_lcy").cast(MONEY).alias("running_balance_lcy"))
 
 
 def open_items(snapshot_rows: DataFrame, period_end: _dt.date) -> DataFrame:
@@ -673,7 +659,7 @@ def month_diff(a: Column, b: Column) -> Column:
 
 
 def matched_aging(detail: DataFrame, entries: DataFrame, buckets: DataFrame, as_of: _dt.date,
-                  start: _dt.date = DEFAULT_START, block_size: int = 1 << 16) -> DataFrame:
+                  start: _dt.date = DEFAULT_START) -> DataFrame:
     """Invoices paired with their payments and aged at every month end until settled.
 
     Each invoice movement (entry type 1) is paired with every payment
@@ -681,7 +667,7 @@ def matched_aging(detail: DataFrame, entries: DataFrame, buckets: DataFrame, as_
     settled on the entry's closing date, or on the payment's posting date
     when the entry is still open (sentinel).  Pairs settled in the month they
     were posted, and entries on which the customer's running balance (in entry
-    and entry-type order, split into entry-number blocks so one customer never
+    and entry-type order, computed in contiguous blocks so one customer never
     sorts in one task) is zero on every movement, are left out.  Each month end
     from posting to settlement keeps the pair with the lowest due age, and is
     joined (inner) to every due band and invoice band of the company.
@@ -701,9 +687,7 @@ def matched_aging(detail: DataFrame, entries: DataFrame, buckets: DataFrame, as_
         F.coalesce("initial_due_date", "h_due_date").alias("due_date"),
         F.col("h_closed_at").alias("closed_at"), "amount", "amount_lcy", "debit", "debit_lcy")
     # Entries whose customer running balance is non-zero on at least one movement.
-    running = customer_running_total(
-        j.withColumn("detail_no", F.lit(0).cast("bigint")),
-        block_size=block_size, normalise=False)
+    running = customer_running_total(j.withColumn("detail_no", F.lit(0).cast("bigint")), normalise=False)
     live = (running.where(F.col("running_balance") != 0)
             .select(F.col("company").alias("__lc"), F.col("customer_no").alias("__lu"),
                     F.col("entry_no").alias("__le")).distinct())

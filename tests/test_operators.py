@@ -137,3 +137,17 @@ def test_records_operators(spark):
                                  "file string, row_no int, account string")
     kept = take_until_null(rows, ["file"], "row_no", "account")
     assert sorted((r.file, r.row_no) for r in kept.collect()) == [("f", 5), ("g", 5)]
+
+
+def test_skew_safe_running_sums_split_one_hot_group(spark):
+    from ledgerspark.operators.windows import skew_safe_running_sums
+
+    rng = random.Random(5)
+    # One group holds most rows, with ties on the leading order key.
+    rows = [("hot", rng.randint(0, 20), i, rng.randint(-50, 50)) for i in range(3000)]
+    rows += [("cold", 1, i, 1) for i in range(5)] + [(None, 1, 9000, 2)]
+    df = spark.createDataFrame(rows, "g string, a int, b int, v int")
+    got = {(r.g, r.b): r.rs for r in skew_safe_running_sums(df, ["g"], ["a", "b"], {"v": "rs"}, blocks=8).collect()}
+    w = Window.partitionBy("g").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = {(r.g, r.b): r.rs for r in df.withColumn("rs", F.sum("v").over(w)).collect()}
+    assert got == want

@@ -139,9 +139,18 @@ def test_snapshot_keys_dense_and_ordered(spark, sf0001):
 
 
 def test_running_total_blocks_match_single_window(spark, sf001):
+    from collections import Counter
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
     detail = spark.read.parquet(f"{sf001}/ledger_detail.parquet")
-    small_blocks = rc.customer_running_total(detail, block_size=64)
-    whole = rc.customer_running_total(detail, block_size=1 << 40)
-    a = {(r.detail_no, r.company, r.running_balance) for r in small_blocks.collect()}
-    b = {(r.detail_no, r.company, r.running_balance) for r in whole.collect()}
-    assert a == b
+    w = (Window.partitionBy(F.replace("company", F.lit("_"), F.lit(".")), "customer_no")
+         .orderBy(*[F.col(c).asc_nulls_last() for c in ("entry_no", "entry_type", "posting_date", "detail_no")])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    plain = Counter((r.detail_no, r.rb) for r in detail.select(
+        "detail_no", F.sum("amount").over(w).cast("decimal(18,2)").alias("rb")).collect())
+    for blocks in (1, 7, 64):
+        got = Counter((r.detail_no, r.running_balance)
+                      for r in rc.customer_running_total(detail, blocks=blocks).collect())
+        assert got == plain
