@@ -25,7 +25,7 @@ MANIFESTS = {
 }
 
 
-def _python_reference(body):
+def _python_json_check(body):
     if body is None:
         return "missing_file", None
     if body == "":
@@ -53,7 +53,7 @@ def test_manifest_checks_match_python_json(spark):
     want_rej = {}
     want_cat = []
     for p, b in MANIFESTS.items():
-        reason, row = _python_reference(b)
+        reason, row = _python_json_check(b)
         if reason:
             want_rej[p] = reason
         else:
