@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import exact_dedup, substring_dedup, suffix_dedup
+from ledgerspark.llm import (
+    exact_dedup,
+    packing,
+    quality_model,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+)
+
+
+def vocabulary(name: str) -> str:
+    """A tokeniser file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -19,7 +34,7 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words removed from every document because an earlier one holds the same 50-word passage."""
-    cut = substring_dedup.drop_repeated_passages(read(spark, root, "documents"), window=50)
+    cut = substring_dedup.cut_repeated_passages(read(spark, root, "documents"), window=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
@@ -27,3 +42,24 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Bytes removed from every document because the same 400-byte string starts elsewhere too."""
     cut = suffix_dedup.drop_repeated_strings(read(spark, root, "documents"), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut into pieces and packed into sequences of 4096 tokens."""
+    return packing.pack(read(spark, root, "documents"), vocabulary("word_bpe_49k.json"), capacity=4096, end_id=2)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies it belongs to."""
+    return simhash.near_duplicates(read(spark, root, "documents"), shingle=3, radius=3)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to be labelled good, by a model trained on the labelled ones."""
+    docs = read(spark, root, "documents")
+    return quality_model.score(docs, quality_model.train(docs, read(spark, root, "labels")))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, tokeniser fertility and verdict of the quality rules for every document."""
+    return quality_rules.judge(read(spark, root, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"))

@@ -77,19 +77,12 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     return lists_by_document(regions=copied, windows=later)
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 50, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Each document without the words that lie in a ``window``-word passage of a document with a smaller id.
-
-    Returns the columns in ``keep`` and ``n_words, n_removed, kept_text`` (the
-    kept words joined by one space).  Passages are judged on the input, not on
-    what is left.  A null text has no words; a document without an id is
-    returned whole and is no source of passages.  Rows that repeat an id count
-    as one document.  Texts are processed in blocks, so their length is free.
-    """
+def _cut(docs: DataFrame, window: int, keep: tuple[str, ...]) -> DataFrame:
+    """The columns ``keep`` of ``docs`` with the counts and the kept words of its column ``text``, which is binary."""
 
     def kernel(batch) -> dict:
         n_words, n_removed, kept = [], [], []
-        for text, whole, single in zip(*(batch.column(c).to_pylist() for c in ("cut_text", "cut_regions", "cut_windows")),
+        for text, whole, single in zip(*(batch.column(c).to_pylist() for c in ("text", "cut_regions", "cut_windows")),
                                        strict=True):
             found = words(text)
             n_words.append(len(found))
@@ -103,5 +96,34 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, keep: tuple[str, .
 
     lists = repeated_passages(docs, window).select(
         "doc_id", F.col("regions").alias("cut_regions"), F.col("windows").alias("cut_windows"))
-    rows = docs.select(*keep, F.col("text").cast("binary").alias("cut_text")).join(lists, "doc_id", "left")
-    return map_batches(rows, kernel, "n_words long, n_removed long, kept_text string", keep)
+    return map_batches(docs.join(lists, "doc_id", "left"), kernel,
+                       "n_words long, n_removed long, kept_text string", keep)
+
+
+def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+    """``doc_id, n_words, n_removed, kept_text`` without the words in passages that an earlier document holds.
+
+    A passage is ``window`` consecutive words; the document with the smallest
+    id keeps it.  ``kept_text`` is the kept words joined by one space.  Passages
+    are judged on the input, not on what is left.  A null text has no words; a
+    document without an id is returned whole and is no source of passages.
+    Rows that repeat an id count as one document.  Texts are processed in
+    blocks, so their length is free; other columns are ignored.
+    """
+    return _cut(texts_of(docs), window, ("doc_id",))
+
+
+def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+    """``docs`` with the repeated passages cut out of ``text`` (and ``n_chars`` brought up to date, if there).
+
+    Texts without such a passage keep their white space; in the others the kept
+    words are joined by one space.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rest = F.struct(*others) if others else F.lit(None).cast("string")
+    cut = _cut(texts_of(docs, rest.alias("rest")), window, ("doc_id", "text", "rest"))
+    text = F.when(F.col("n_removed") == 0, F.col("text").cast("string")).otherwise(F.col("kept_text"))
+    columns = {"doc_id": F.col("doc_id"), "text": text, **{c: F.col("rest").getField(c) for c in others}}
+    if "n_chars" in others:
+        columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[columns[c].alias(c) for c in docs.columns])

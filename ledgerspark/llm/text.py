@@ -57,3 +57,51 @@ def keep_only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and those without an id, which no decision can name."""
     named = docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
     return named.unionByName(docs.where(F.col("doc_id").isNull()))
+
+
+class WordTable(dict):
+    """Numbers the different words that a worker meets and keeps a few numbers about each.
+
+    ``describe`` gets new words and returns the columns kept for them, plus the
+    list of values (such as token ids) of each word.  The table is emptied
+    between batches once it holds ``limit`` words, so its size is bounded.
+    """
+
+    def __init__(self, describe: Callable[[list[bytes]], tuple[list[np.ndarray], list]], limit: int = 1 << 20):
+        super().__init__()
+        self.describe, self.limit = describe, limit
+        self.empty()
+
+    def empty(self) -> None:
+        self.clear()
+        self.new: list[bytes] = []
+        self.columns: list[np.ndarray] | None = None
+        self.values, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+    def numbers(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """The number of every word of each text, with the columns up to date for all of them."""
+        if len(self) > self.limit:
+            self.empty()
+        found = [np.fromiter(map(self.__getitem__, text), np.int64, len(text)) for text in texts]
+        if self.new:
+            columns, values = self.describe(self.new)
+            sizes = np.fromiter(map(len, values), np.int64, len(values))
+            flat = np.fromiter((v for own in values for v in own), np.uint32, int(sizes.sum()))
+            self.columns = [np.concatenate(pair) for pair in zip(self.columns, columns, strict=True)
+                            ] if self.columns else columns
+            self.values = np.concatenate((self.values, flat))
+            self.sizes = np.concatenate((self.sizes, sizes))
+            self.starts = np.cumsum(self.sizes) - self.sizes
+            self.new = []
+        return found
+
+    def values_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The values of the given words, one after another."""
+        sizes = self.sizes[numbers]
+        shift = self.starts[numbers] - (np.cumsum(sizes) - sizes)
+        return self.values[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
