@@ -36,10 +36,13 @@ def token_table(path: str) -> WordTable:
         tokenizer = Tokenizer.from_file(path)
 
         def describe(new: list[bytes]) -> tuple[list[np.ndarray], list]:
-            texts = [w.decode("utf-8", "replace") for w in new]
-            return [], [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids: list = []
+            for at in range(0, len(new), 4096):  # an encoding is far larger than its ids
+                texts = [w.decode("utf-8", "replace") for w in new[at : at + 4096]]
+                ids += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return [], ids
 
-        _TABLES[path] = WordTable(describe)
+        _TABLES[path] = WordTable(describe, limit=1 << 21)
     return _TABLES[path]
 
 
@@ -126,7 +129,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 2)
     is ``end_id`` alone, and a row without an id is packed like any other.
     ``ids_crc32`` is the checksum of the piece's ids as little-endian unsigned
     32-bit numbers.  Repeated rows are packed as often as they occur.
-    ``tokenizer`` is a tokenizer file that every worker can open.
+    ``tokenizer`` is a tokenizer file that every worker can open; its tokens
+    must not reach across white space, as words are tokenised on their own.
     """
     spark = docs.sparkSession
     pieces = materialize(cut_pieces(docs, tokenizer, capacity, end_id))

@@ -91,7 +91,7 @@ class WordTable(dict):
         if self.new:
             columns, values = self.describe(self.new)
             sizes = np.fromiter(map(len, values), np.int64, len(values))
-            flat = np.fromiter((v for own in values for v in own), np.uint32, int(sizes.sum()))
+            flat = np.concatenate(values).astype(np.uint32) if len(values) else np.empty(0, np.uint32)
             self.columns = [np.concatenate(pair) for pair in zip(self.columns, columns, strict=True)
                             ] if self.columns else columns
             self.values = np.concatenate((self.values, flat))
