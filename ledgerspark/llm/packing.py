@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.text import WordTable, as_arrow, texts_of, words
+from ledgerspark.llm.text import WordTable, as_arrow, slices, texts_of, words
 from ledgerspark.operators.materialize import materialize
 
 _TABLES: dict[str, WordTable] = {}
@@ -57,7 +57,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
 
         table, task = token_table(tokenizer), TaskContext.get().partitionId()
         used = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             rows: list[tuple] = []
             numbers = table.numbers([words(t) for t in batch.column("text").to_pylist()])
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), numbers, strict=True):

@@ -21,6 +21,14 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text"), *more)
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, as the words of a text take far more room than the text."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def map_batches(df: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str, keep: tuple[str, ...] = ()
                 ) -> DataFrame:
     """Apply ``kernel`` to each Arrow batch.
@@ -32,11 +40,10 @@ def map_batches(df: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema:
     names = fields.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                columns = kernel(batch)
-                arrays = [batch.column(c) for c in keep] + [as_arrow(columns[n]) for n in names[len(keep):]]
-                yield pa.RecordBatch.from_arrays(arrays, names)
+        for batch in slices(batches):
+            columns = kernel(batch)
+            arrays = [batch.column(c) for c in keep] + [as_arrow(columns[n]) for n in names[len(keep):]]
+            yield pa.RecordBatch.from_arrays(arrays, names)
 
     return df.mapInArrow(run, fields)
 
