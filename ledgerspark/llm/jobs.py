@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import (
     exact_dedup,
+    licenses,
     packing,
+    pieces,
     quality_model,
     quality_rules,
     simhash,
     substring_dedup,
     suffix_dedup,
+    warc,
 )
 
 
@@ -63,3 +66,23 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts, tokeniser fertility and verdict of the quality rules for every document."""
     return quality_rules.judge(read(spark, root, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every page to web archives and lists the records as read back from them."""
+    folder = warc.archive_folder(spark)
+    archives = warc.write_archives(read(spark, root, "pages"), folder)
+    return warc.read_archives(archives, folder, payload=False).drop("url")
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with its family."""
+    return licenses.find_licenses(read(spark, root, "documents"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of every document, and the digest of the text they decode to."""
+    docs = read(spark, root, "documents")
+    coded = pieces.encode_documents(docs.select("doc_id", "text"), vocabulary("piece_bpe_32k.model"))
+    return coded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "ids_crc32",
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
