@@ -207,7 +207,10 @@ def read_archives(archives: DataFrame, folder: str, payload: bool = True) -> Dat
                 [pa.array([r[n] for r in records], t) for n, t in zip(names, types, strict=True)], names)
 
     ranges = materialize(record_ranges(archives, folder))
-    return ranges.repartition("path", "start").mapInArrow(run, schema)
+    count = ranges.count()
+    # the rows are tiny and stand for much data, so their number of tasks is set by hand
+    tasks = max(1, -(-count // 32), min(count, archives.sparkSession.sparkContext.defaultParallelism))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(run, schema)
 
 
 def archive_folder(spark) -> str:
