@@ -83,8 +83,10 @@ def exact_duplicates(docs: DataFrame, bucket_rows: int = 1 << 16) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame, bucket_rows: int = 1 << 16) -> DataFrame:
     """``docs`` with one row for each different text; rows without an id stay as they are."""
-    kept = exact_duplicates(docs, bucket_rows).where("kept").select("doc_id")
-    ids = kept.distinct()
-    named = (docs.where(F.col("doc_id").isNotNull()).join(ids, "doc_id", "left_semi")
-             .dropDuplicates(["doc_id", "text"]).select(*docs.columns))
+    kept = exact_duplicates(docs, bucket_rows).where("kept").select("doc_id", "text_sha256")
+    rows = docs.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", F.sha2(F.coalesce(F.col("text"), F.lit("")), 256).alias("text_sha256"),
+        F.struct(*docs.columns).alias("document"))
+    named = (rows.join(kept, ["doc_id", "text_sha256"], "left_semi").dropDuplicates(["doc_id", "text_sha256"])
+             .select(*[F.col("document").getField(c).alias(c) for c in docs.columns]))
     return named.unionByName(docs.where(F.col("doc_id").isNull()))
