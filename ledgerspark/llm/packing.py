@@ -21,29 +21,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.text import WordTable, as_arrow, slices, texts_of, words
+from ledgerspark.llm.text import WordTable, as_arrow, held_table, slices, texts_of, words
 from ledgerspark.operators.materialize import materialize
 
-_TABLES: dict[str, WordTable] = {}
-
 
 def token_table(path: str) -> WordTable:
-    """The worker's table of words and their token ids; words are tokenised one by one, as white space ends a token."""
-    if path not in _TABLES:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+    """A table of words and their token ids; words are tokenised one by one, as white space ends a token."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(path)
 
-        def describe(new: list[bytes]) -> tuple[list[np.ndarray], list]:
-            ids: list = []
-            for at in range(0, len(new), 4096):  # an encoding is far larger than its ids
-                texts = [w.decode("utf-8", "replace") for w in new[at : at + 4096]]
-                ids += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            return [], ids
+    def describe(new: list[bytes]) -> tuple[list[np.ndarray], list]:
+        ids: list = []
+        for at in range(0, len(new), 4096):  # an encoding is far larger than its ids
+            texts = [w.decode("utf-8", "replace") for w in new[at : at + 4096]]
+            ids += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [], ids
 
-        _TABLES[path] = WordTable(describe, limit=1 << 21)
-    return _TABLES[path]
+    return WordTable(describe)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -55,7 +51,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        table, task = token_table(tokenizer), TaskContext.get().partitionId()
+        table = held_table("packing", tokenizer, lambda: token_table(tokenizer))
+        task = TaskContext.get().partitionId()
         used = np.zeros(capacity + 1, np.int64)
         for batch in slices(batches):
             rows: list[tuple] = []

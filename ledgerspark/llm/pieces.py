@@ -20,7 +20,7 @@ import zlib
 from pyspark.sql import DataFrame
 
 from ledgerspark.llm.repeats import _powers, mix
-from ledgerspark.llm.text import WordTable, map_batches, texts_of
+from ledgerspark.llm.text import WordTable, held_table, map_batches, texts_of
 
 _SPACE = "▁"
 _UNIT = re.compile(rb" *[^ \n]+| +|\n")
@@ -128,7 +128,6 @@ def load(path: str) -> tuple[sentencepiece.SentencePieceProcessor, Vocabulary]:
     return model, Vocabulary([model.id_to_piece(int(i)) for i in ids], ids, scores, bool((scores % 1 == 0).all()), spelled)
 
 
-@lru_cache(maxsize=2)
 def _table(path: str) -> WordTable:
     model, vocabulary = load(path)
 
@@ -153,7 +152,7 @@ def _table(path: str) -> WordTable:
 
 def encode(texts: list[bytes | None], path: str) -> list[np.ndarray]:
     """Piece ids of each text; none for a null or empty one."""
-    table = _table(path)
+    table = held_table("pieces", path, lambda: _table(path))
     return [table.values_of(own) if len(own) else np.empty(0, np.uint32)
             for own in table.numbers([_UNIT.findall(b" " + t) if t else [] for t in texts])]
 

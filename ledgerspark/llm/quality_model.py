@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.repeats import mix
-from ledgerspark.llm.text import WordTable, map_batches, texts_of, words
+from ledgerspark.llm.text import WordTable, held_table, map_batches, texts_of, words
 
 SLOTS = 1 << 18
 _CLASSES = bytes(ord("A") if 65 <= c <= 90 else ord("0") if 48 <= c <= 57 else ord("a") if 97 <= c <= 122 or c > 127 else c
                  for c in range(256))
 _RUN = re.compile(rb"(.)\1+", re.DOTALL)
-_tables: list[WordTable] = []
 
 
 class Model(NamedTuple):
@@ -42,20 +41,16 @@ class Model(NamedTuple):
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(slots) + self.shift, -30, 30))))
 
 
-def _table() -> WordTable:
-    if not _tables:
-        def describe(new: list[bytes]) -> tuple[list[np.ndarray], list]:
-            shapes = [_RUN.sub(rb"\1", w.translate(_CLASSES))[:8] for w in new]
-            hashed = [np.fromiter(map(xxhash.xxh64_intdigest, of), np.uint64, len(new)) for of in (new, shapes)]
-            return hashed, [()] * len(new)
-
-        _tables.append(WordTable(describe))
-    return _tables[0]
+def _describe(new: list[bytes]) -> tuple[list[np.ndarray], list]:
+    """Hashes of the words and of their shapes."""
+    shapes = [_RUN.sub(rb"\1", w.translate(_CLASSES))[:8] for w in new]
+    hashed = [np.fromiter(map(xxhash.xxh64_intdigest, of), np.uint64, len(new)) for of in (new, shapes)]
+    return hashed, [()] * len(new)
 
 
 def features(batch_texts: list[bytes | None]) -> list[np.ndarray]:
     """The different feature slots of each text."""
-    table, out = _table(), []
+    table, out = held_table("quality model", "", lambda: WordTable(_describe)), []
     for own in table.numbers([words(t) for t in batch_texts]):
         if not len(own):
             out.append(np.empty(0, np.int64))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.repeats import cover
-from ledgerspark.llm.text import WordTable, joined, map_batches, words
+from ledgerspark.llm.text import WordTable, held_table, map_batches, words
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -34,12 +34,12 @@ BANDS = {"en": Band(1.90, 0.2, 5.35), "de": Band(1.95, 0.2, 5.30), "fr": Band(1.
 ANY = Band(0.8, 0.6, 3.5)
 
 _PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-_TABLES: dict[str, WordTable] = {}
 
 
-def _table(path: str) -> WordTable:
-    """The worker's table of words: code points, symbols, and token ids in a byte-level vocabulary (a .tiktoken file)."""
-    if path not in _TABLES:
+class TokenTable(WordTable):
+    """Words with their code points, symbols, and token ids in a byte-level vocabulary (a .tiktoken file)."""
+
+    def __init__(self, path: str):
         import tiktoken
 
         with open(path, "rb") as lines:
@@ -51,11 +51,10 @@ def _table(path: str) -> WordTable:
             return ([np.array([len(t) for t in texts]), np.array([len(w) - len(w.translate(None, SYMBOLS)) for w in new])],
                     [encoding.encode_ordinary(" " + t) for t in texts])
 
-        _TABLES[path] = WordTable(describe)
+        super().__init__(describe)
         # single bytes beyond ASCII stand for pieces of characters that the vocabulary does not know
-        _TABLES[path].spelled = np.zeros(max(ranks.values()) + 1, bool)
-        _TABLES[path].spelled[[r for t, r in ranks.items() if len(t) == 1 and t[0] > 127]] = True
-    return _TABLES[path]
+        self.spelled = np.zeros(max(ranks.values()) + 1, bool)
+        self.spelled[[r for t, r in ranks.items() if len(t) == 1 and t[0] > 127]] = True
 
 
 def repeated_words(numbers: np.ndarray, size: int = 3) -> int:
@@ -84,7 +83,7 @@ def measure(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",
 
     def kernel(batch) -> dict:
         texts = batch.column("measured_text").to_pylist()
-        table = _table(vocabulary)
+        table = held_table("quality rules", vocabulary, lambda: TokenTable(vocabulary))
         rows = []
         for text, own in zip(texts, table.numbers([words(t) for t in texts]), strict=True):
             ids = table.values_of(own) if len(own) else np.empty(0, np.uint32)

@@ -21,7 +21,7 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text"), *more)
 
 
-def slices(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes, as the words of a text take far more room than the text."""
     for batch in batches:
         rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
@@ -66,6 +66,20 @@ def keep_only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return named.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
+_held: dict[tuple[str, str], WordTable] = {}
+
+
+def held_table(use: str, path: str, make: Callable[[], WordTable]) -> WordTable:
+    """The worker's word table for one use of a vocabulary file, made if it is not there.
+
+    A worker serves one stage after another, so only the latest table is held.
+    """
+    if (use, path) not in _held:
+        _held.clear()
+        _held[use, path] = make()
+    return _held[use, path]
+
+
 class WordTable(dict):
     """Numbers the different words that a worker meets and keeps a few numbers about each.
 
@@ -74,7 +88,7 @@ class WordTable(dict):
     between batches once it holds ``limit`` words, so its size is bounded.
     """
 
-    def __init__(self, describe: Callable[[list[bytes]], tuple[list[np.ndarray], list]], limit: int = 1 << 20):
+    def __init__(self, describe: Callable[[list[bytes]], tuple[list[np.ndarray], list]], limit: int = 1 << 18):
         super().__init__()
         self.describe, self.limit = describe, limit
         self.empty()
