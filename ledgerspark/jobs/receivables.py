@@ -132,4 +132,4 @@ def dso_by_customer(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) ->
 
 def aging_trend(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Change of each customer's overdue balance between consecutive month ends."""
-    return rc.overdue_trend(_rows(spark, root, as_of))
+    return rc.overdue_trend(_rows(spark, root, as_of), as_of - _dt.timedelta(days=1))

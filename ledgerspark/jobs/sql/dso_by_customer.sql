@@ -13,8 +13,7 @@ WITH periods AS (
 SELECT coalesce(b.period_end, s.period_end) AS period_end, coalesce(b.company, s.company) AS company,
        coalesce(b.customer_no, s.customer_no) AS customer_no, b.balance,
        coalesce(s.sales, CAST(0 AS DECIMAL(18,2))) AS sales,
-       CASE WHEN b.balance IS NULL THEN NULL WHEN coalesce(s.sales, 0) = 0 THEN 0.0
-            ELSE CAST(b.balance AS DOUBLE) / CAST(s.sales AS DOUBLE) END * 90.0 AS dso
+       CAST(b.balance AS DOUBLE) / nullif(CAST(s.sales AS DOUBLE), 0) * 90.0 AS dso
 FROM customer_balances_as_of b
 FULL OUTER JOIN sales s ON s.period_end = b.period_end AND s.company IS NOT DISTINCT FROM b.company
  AND s.customer_no IS NOT DISTINCT FROM b.customer_no

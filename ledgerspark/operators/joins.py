@@ -1,34 +1,10 @@
-"""Join helpers: size-checked broadcast and band (range) joins."""
+"""Join helpers: band (range) joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast.  Configuration tables
-# (bands, companies, periods) are far below it; anything larger is joined by
-# shuffle instead.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
-
-    Otherwise return it unchanged and let the planner shuffle (with adaptive
-    execution splitting skewed partitions).
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def band_join(
     df: DataFrame,
     bands: DataFrame,
@@ -38,22 +14,17 @@ def band_join(
     hi: Column,
     how: str = "left",
     upper_inclusive: bool = True,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    small: bool | None = None,
 ) -> DataFrame:
     """Equi-join plus ``lo <= value <= hi`` (``< hi`` when not inclusive).
 
     The equality part keeps it a hash join; the band condition is evaluated on
-    the matches only.  ``bands`` is broadcast when its size is proven small
-    (pass ``small`` when the caller already checked).  Several matching bands
-    give several rows; with ``how='left'`` a value in no band keeps one row
-    with NULL band columns.
+    the matches only.  Spark broadcasts ``bands`` if its size in bytes allows.
+    Several matching bands give several rows; with ``how='left'`` a value in no
+    band keeps one row with NULL band columns.
     """
     upper = value <= hi if upper_inclusive else value < hi
     cond = on & (value >= lo) & upper
-    if small is None:
-        small = fits_broadcast(bands, max_rows)
-    return df.join(F.broadcast(bands) if small else bands, cond, how)
+    return df.join(bands, cond, how)
 
 
 def disjoint_bands(

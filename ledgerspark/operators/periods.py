@@ -83,13 +83,14 @@ def expand_month_ends(
     if last_idx < 0:
         return df.withColumn(out, F.lit(None).cast("date")).where(F.lit(False))
     lo_date = as_date(valid_from)
-    lo = F.greatest(month_index(lo_date, start), F.lit(0))
+    # greatest and least skip NULLs, so a missing bound has to stay missing here
+    lo = F.when(lo_date.isNotNull(), F.greatest(month_index(lo_date, start), F.lit(0)))
     if valid_to is None:
         hi = F.lit(last_idx)
         bounded_ok = F.lit(True)
     else:
         hi_date = as_date(valid_to)
-        hi_bound = F.least(month_index(hi_date, start), F.lit(last_idx))
+        hi_bound = F.when(hi_date.isNotNull(), F.least(month_index(hi_date, start), F.lit(last_idx)))
         if open_ended is not None:
             hi = F.when(open_ended, F.lit(last_idx)).otherwise(hi_bound)
         else:

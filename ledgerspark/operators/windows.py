@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import checked_broadcast
 from ledgerspark.operators.materialize import materialize
 
 
@@ -47,13 +46,13 @@ def sequence_key(
     counts = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     # The counts table has one row per (group, block): a small global window.
     w_all = Window.orderBy(*[_asc(k) for k in keys]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(*keys, (F.sum("__n").over(w_all) - F.col("__n")).alias("__offset"))
-    o = checked_broadcast(offsets)
+    o = counts.select(*[F.col(k).alias(f"__o_{k}") for k in keys],
+                      (F.sum("__n").over(w_all) - F.col("__n")).alias("__offset"))
     cond = None
     for k in keys:
-        c = d[k].eqNullSafe(o[k])
+        c = F.col(k).eqNullSafe(F.col(f"__o_{k}"))
         cond = c if cond is None else cond & c
-    joined = d.join(o, cond, "inner").select(d["*"], o["__offset"])
+    joined = d.join(o, cond, "inner").select(*d.columns, "__offset")
     w = Window.partitionBy(*keys).orderBy(*[_asc(c) for c in order_by])
     res = joined.withColumn(out, (F.row_number().over(w) + F.col("__offset")).cast("bigint"))
     return res.drop("__offset", "__block")

@@ -7,6 +7,8 @@ then walked with joins, never with a graph library or a driver loop over rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,32 +89,27 @@ def hierarchy_issues(tree: DataFrame, levels: list[str] = LEVELS, sep: str = " -
     return tree.select(*levels, issue.alias("issue")).where(F.col("issue") != "")
 
 
-def ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def ancestors(edges: DataFrame) -> DataFrame:
     """Transitive closure of child -> parent code edges with shortest distances.
 
     Semi-naive iteration: each round extends only the pairs found in the
     previous round by one edge and keeps those not seen before, so it ends
     after as many rounds as the longest shortest path (a cycle ends too,
-    reporting a code as its own ancestor once).  Each round's result is
-    checkpointed, keeping the plan short however deep the tree is.
+    reporting a code as its own ancestor once).  Each round's new pairs are
+    written once, as a table of their own.
     """
     e = (edges.where(F.col("child_code").isNotNull() & F.col("parent_code").isNotNull())
          .select(F.col("child_code").alias("__c"), F.col("parent_code").alias("__p")).distinct())
     e = materialize(e)
-    frontier = materialize(e.select(F.col("__c").alias("code"), F.col("__p").alias("ancestor_code"),
-                                    F.lit(1).alias("distance")))
-    found = frontier
-    for _ in range(max_rounds):
-        step = (frontier.join(e, F.col("ancestor_code") == F.col("__c"))
+    found = [materialize(e.select(F.col("__c").alias("code"), F.col("__p").alias("ancestor_code"),
+                                  F.lit(1).alias("distance")))]
+    while not found[-1].isEmpty():
+        step = (found[-1].join(e, F.col("ancestor_code") == F.col("__c"))
                 .select("code", F.col("__p").alias("ancestor_code"), (F.col("distance") + 1).alias("distance"))
                 .distinct())
-        new = step.join(found.select("code", "ancestor_code"), ["code", "ancestor_code"], "left_anti")
-        new = materialize(new)
-        if new.isEmpty():
-            break
-        found = materialize(found.unionByName(new))
-        frontier = new
-    return found.select("code", "ancestor_code", F.col("distance").cast("int"))
+        seen = reduce(DataFrame.unionByName, found).select("code", "ancestor_code")
+        found.append(materialize(step.join(seen, ["code", "ancestor_code"], "left_anti")))
+    return reduce(DataFrame.unionByName, found).select("code", "ancestor_code", F.col("distance").cast("int"))
 
 
 def rollup(balances: DataFrame, edges: DataFrame, closure: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import company_key
-from ledgerspark.operators.joins import checked_broadcast
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -60,7 +59,7 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.02, support: float
     items = df.select(key).stat.freqItems([key], support).first()[0] or []
     cands = spark.createDataFrame([(c,) for c in items if c is not None], f"{key} string")
     total = df.select(F.count(F.lit(1))).scalar()
-    counts = (df.join(checked_broadcast(cands), key, "left_semi")
+    counts = (df.join(cands, key, "left_semi")
               .groupBy(key).agg(F.count(F.lit(1)).alias("rows")))
     out = counts.withColumn("share", F.col("rows") / total)
     return out.where(F.col("share") >= min_share).select(key, "rows", "share")

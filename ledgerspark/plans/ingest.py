@@ -29,11 +29,15 @@ def validate_manifests(files: DataFrame, body: str = "body") -> DataFrame:
     hide missing keys or turn numbers into strings.  A manifest is accepted
     when it is a JSON object with keys ``title``, ``pipelineId`` and
     ``metadata``, ``metadata`` is an object holding ``labels``, and
-    ``labels`` is an array of strings.  Accepted rows also get ``title``,
+    ``labels`` is an array of strings.  Text after the object, or a key that
+    an object holds twice, makes it ``bad_json``.  Accepted rows also get ``title``,
     ``pipelineID`` and ``tags`` (labels joined with '|').
     """
     text = F.col(body)
     v = F.try_parse_json(text)
+    # the parser stops after the first value, so the text must also be one item of a list and of an object
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
     kind = F.schema_of_variant(v)
     keys = F.json_object_keys(text)
     labels = F.variant_get(v, "$.metadata.labels", "variant")
@@ -42,7 +46,7 @@ def validate_manifests(files: DataFrame, body: str = "body") -> DataFrame:
     checks = [
         ("missing_file", text.isNull()),
         ("empty_file", text == ""),
-        ("bad_json", v.isNull() | ~F.coalesce(kind.startswith("OBJECT"), F.lit(False))),
+        ("bad_json", v.isNull() | ~alone | ~F.coalesce(kind.startswith("OBJECT"), F.lit(False))),
         ("missing_key", ~(_has_key(keys, "title") & _has_key(keys, "pipelineId") & _has_key(keys, "metadata"))
          | labels.isNull()),
         ("null_labels", F.is_variant_null(labels)),

@@ -284,11 +284,9 @@ def reading_outliers(readings: DataFrame, limits: DataFrame) -> DataFrame:
     ``limits`` has ``site_name, equipment_group, p05, p95`` per trimmed group
     (see the approximate quantiles job); it is one row per site and group.
     """
-    from ledgerspark.operators.joins import checked_broadcast
-
     r = readings.withColumn("__g", F.trim("equipment_group"))
     lim = limits.select(F.col("site_name").alias("__s"), F.col("equipment_group").alias("__lg"), "p05", "p95")
-    j = r.join(checked_broadcast(lim), (F.col("site_name") == F.col("__s")) & (F.col("__g") == F.col("__lg")))
+    j = r.join(lim, (F.col("site_name") == F.col("__s")) & (F.col("__g") == F.col("__lg")))
     v = F.col("unit_value").cast("double")
     out = j.where(v.isNotNull() & ((v < F.col("p05")) | (v > F.col("p95"))))
     return out.select("reading_id", "site_name", "equipment_group", "equipment_code", as_date("record_time")

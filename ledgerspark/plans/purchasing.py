@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import as_date, safe_ratio
-from ledgerspark.operators.joins import checked_broadcast
 from ledgerspark.sources.tables import SCHEMAS, require
 
 # Ledger document types by code, as labelled on posted purchase invoices.
@@ -49,7 +48,7 @@ def invoice_detail(headers: DataFrame, lines: DataFrame, companies: DataFrame) -
         F.col("company").alias("l_company"), F.col("invoice_no").alias("l_invoice_no"), "line_no", "quantity",
         "amount", "account", "entity_code", "project_code", F.col("description").alias("line_description"),
         F.col("po_no").alias("line_po_no"), F.col("po_line_no").alias("line_po_line_no"))
-    c = checked_broadcast(companies.select(F.col("company").alias("c_company"), F.col("name").alias("company_name")))
+    c = companies.select(F.col("company").alias("c_company"), F.col("name").alias("company_name"))
     j = (h.join(c, F.col("company") == F.col("c_company"))
          .join(ln, (F.col("company") == F.col("l_company")) & (F.col("invoice_no") == F.col("l_invoice_no"))))
     return j.select(

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import SENTINEL_DATE, as_date, company_key, is_sentinel
-from ledgerspark.operators.joins import band_join, checked_broadcast, disjoint_bands, fits_broadcast
+from ledgerspark.operators.joins import band_join, disjoint_bands
 from ledgerspark.operators.periods import expand_month_ends
 from ledgerspark.operators.windows import sequence_key, skew_safe_running_sums
 from ledgerspark.sources.tables import SCHEMAS, require
@@ -78,8 +78,9 @@ def _money_sums(cols: dict[str, str]) -> list[Column]:
     return [F.sum(src).cast(MONEY).alias(dst) for src, dst in cols.items()]
 
 
-def _detail_dates(detail: DataFrame) -> DataFrame:
+def _detail_dates(detail: DataFrame, *more: str) -> DataFrame:
     return detail.select(
+        *more,
         "company", "entry_no", "entry_type", "customer_no", "document_no",
         as_date("posting_date").alias("posting_date"),
         as_date("initial_due_date").alias("initial_due_date"),
@@ -129,12 +130,11 @@ def _attach_buckets(df: DataFrame, buckets: DataFrame, company: Column) -> DataF
     """Left band joins for due age and invoice age; every matching band adds a row."""
     due = _bands(buckets, "__due")
     inv = _bands(buckets, "__inv")
-    small = fits_broadcast(buckets)
     df = df.withColumn("__co", company)
     df = band_join(df, due, F.col("__co") == F.col("__due_co"), F.col("due_aged_days"),
-                   F.col("__due_lo"), F.col("__due_hi"), "left", small=small)
+                   F.col("__due_lo"), F.col("__due_hi"), "left")
     df = band_join(df, inv, F.col("__co") == F.col("__inv_co"), F.col("invoice_aged_days"),
-                   F.col("__inv_lo"), F.col("__inv_hi"), "left", small=small)
+                   F.col("__inv_lo"), F.col("__inv_hi"), "left")
     return (df.withColumnRenamed("__due_id", "bucket_by_due")
               .withColumnRenamed("__inv_id", "bucket_by_invoice")
               .drop("__co", "__due_co", "__due_lo", "__due_hi", "__inv_co", "__inv_lo", "__inv_hi"))
@@ -148,7 +148,7 @@ def _enriched_headers(entries: DataFrame, setup: DataFrame, invoices: DataFrame,
     ``invoice_key='document_no'``); repeated invoice numbers multiply rows.
     """
     h = _entry_dates(entries)
-    g = checked_broadcast(setup.select(F.col("company").alias("g_company"), F.col("lcy_code").alias("g_lcy")))
+    g = setup.select(F.col("company").alias("g_company"), F.col("lcy_code").alias("g_lcy"))
     si = invoices.select(
         F.col("company").alias("si_company"), F.col("invoice_no").alias("si_invoice_no"),
         F.col("currency").alias("si_currency"), as_date("due_date").alias("si_due_date"))
@@ -270,8 +270,8 @@ def legacy_rows(
     both = expand_month_ends(j, F.col("posting_date"), F.col("h_closed_at"), start=start,
                              last_period=as_of, open_ended=F.col("h_closed_at") == _sentinel(),
                              extra=(F.col("h_is_open") == 1, as_of))
-    g = checked_broadcast(setup.select(company_key("company").alias("g_company"),
-                                       F.col("lcy_code").alias("g_lcy")))
+    g = setup.select(company_key("company").alias("g_company"),
+                                       F.col("lcy_code").alias("g_lcy"))
     grouped = (
         both.groupBy("period_end", "entry_no", "company", "customer_no",
                      F.col("h_document_no").alias("document_no"),
@@ -285,13 +285,11 @@ def legacy_rows(
     aged = _age(grouped)
     type1 = buckets.where(F.col("bucket_type") == 1)
     first_band = disjoint_bands(type1, ["company"], "from_days", "to_days", "bucket_id", "min")
-    # Segments are at most twice the band rows, so the band table's size bounds them.
-    small = fits_broadcast(type1)
     for age, out in (("due_aged_days", "bucket_by_due"), ("invoice_aged_days", "bucket_by_invoice")):
         seg = first_band.select(F.col("company").alias("__b_co"), F.col("seg_lo").alias("__b_lo"),
                                 F.col("seg_hi").alias("__b_hi"), F.col("bucket_id").alias(out))
         aged = band_join(aged, seg, F.col("company") == F.col("__b_co"), F.col(age),
-                         F.col("__b_lo"), F.col("__b_hi"), "left", small=small).drop("__b_co", "__b_lo", "__b_hi")
+                         F.col("__b_lo"), F.col("__b_hi"), "left").drop("__b_co", "__b_lo", "__b_hi")
     return aged.select(
         "period_end", "entry_no", "company", "customer_no", "document_no",
         F.col("g_lcy").alias("currency_lcy"), "posting_date",
@@ -613,9 +611,8 @@ def fill_default_buckets(buckets: DataFrame, companies: DataFrame, template: str
 
     ``companies`` has one column, ``company``.  A company with any band row
     (same spelling) gets nothing new.  The template company's band rows are
-    gathered into one array by a scalar subquery (after a check that they
-    are few) and each missing company explodes its copy, so no join pairs
-    the two sides.  Exact repeats are removed.
+    gathered into one array by a scalar subquery and each missing company
+    explodes its copy, so no join pairs the two sides.  Exact repeats are removed.
     """
     require(buckets, BUCKET_COLUMNS, "aging_bucket")
     configured = buckets.select(F.col("company").alias("__c")).distinct()
@@ -623,11 +620,8 @@ def fill_default_buckets(buckets: DataFrame, companies: DataFrame, template: str
                .join(configured, F.col("company").eqNullSafe(F.col("__c")), "left_anti"))
     tmpl = buckets.where(F.col("company") == template).drop("company")
     band_cols = [c for c in BUCKET_COLUMNS if c != "company"]
-    if fits_broadcast(tmpl):
-        rows = tmpl.select(F.collect_list(F.struct(*band_cols))).scalar()
-        copies = missing.select("company", F.inline(rows))
-    else:
-        copies = missing.crossJoin(tmpl)
+    rows = tmpl.select(F.collect_list(F.struct(*band_cols))).scalar()
+    copies = missing.select("company", F.inline(rows))
     return buckets.select(*BUCKET_COLUMNS).unionByName(copies.select(*BUCKET_COLUMNS)).distinct()
 
 
@@ -637,7 +631,7 @@ def bucket_summary(snapshot_rows: DataFrame, buckets: DataFrame, bucket_type: in
               .select(company_key("company").alias("__l_co"), F.col("bucket_id").alias("__l_id"),
                       "short_label").distinct())
     r = snapshot_rows.withColumn("__co", company_key("company"))
-    j = r.join(checked_broadcast(labels), (F.col("__co") == F.col("__l_co"))
+    j = r.join(labels, (F.col("__co") == F.col("__l_co"))
                & (F.col("bucket_by_due") == F.col("__l_id")), "left")
     return (j.groupBy("period_end", F.col("__co").alias("company"), "short_label")
             .agg(F.countDistinct("entry_no").alias("entries"),
@@ -662,11 +656,11 @@ def matched_aging(detail: DataFrame, entries: DataFrame, buckets: DataFrame, as_
                   start: _dt.date = DEFAULT_START) -> DataFrame:
     """Invoices paired with their payments and aged at every month end until settled.
 
-    Each invoice movement (entry type 1) is paired with every payment
-    (entry type 2) of the same company, customer and entry.  The pair is
-    settled on the entry's closing date, or on the payment's posting date
-    when the entry is still open (sentinel).  Pairs settled in the month they
-    were posted, and entries on which the customer's running balance (in entry
+    Each invoice movement (entry type 1) is paired with the payments
+    (entry type 2) of the same company, customer and entry.  A payment
+    settles on the entry's closing date, or on its own posting date when the
+    entry is still open (sentinel); the latest one counts, as it covers the
+    months of all others.  Pairs settled in the month they were posted, and entries on which the customer's running balance (in entry
     and entry-type order, computed in contiguous blocks so one customer never
     sorts in one task) is zero on every movement, are left out.  Each month end
     from posting to settlement keeps the pair with the lowest due age, and is
@@ -676,9 +670,9 @@ def matched_aging(detail: DataFrame, entries: DataFrame, buckets: DataFrame, as_
     last_period = as_of - _dt.timedelta(days=1)
     h = _entry_dates(entries).select("h_company", "h_entry_no", "h_customer_no", "h_document_no", "h_currency",
                                      "h_posting_date", "h_due_date", "h_document_date", "h_closed_at")
-    d = _detail_dates(detail)
+    d = _detail_dates(detail, "detail_no")
     j = _join_headers(d, h).select(
-        "company", "entry_no", "entry_type",
+        "company", "entry_no", "entry_type", "detail_no",
         F.coalesce("customer_no", "h_customer_no").alias("customer_no"),
         F.coalesce("document_no", "h_document_no").alias("document_no"),
         F.coalesce("currency", "h_currency").alias("currency"),
@@ -687,24 +681,24 @@ def matched_aging(detail: DataFrame, entries: DataFrame, buckets: DataFrame, as_
         F.coalesce("initial_due_date", "h_due_date").alias("due_date"),
         F.col("h_closed_at").alias("closed_at"), "amount", "amount_lcy", "debit", "debit_lcy")
     # Entries whose customer running balance is non-zero on at least one movement.
-    running = customer_running_total(j.withColumn("detail_no", F.lit(0).cast("bigint")), normalise=False)
+    running = customer_running_total(j, normalise=False)
     live = (running.where(F.col("running_balance") != 0)
             .select(F.col("company").alias("__lc"), F.col("customer_no").alias("__lu"),
                     F.col("entry_no").alias("__le")).distinct())
     inv = j.where(F.col("entry_type") == 1)
-    pay = j.where(F.col("entry_type") == 2).select(
-        F.col("company").alias("__pc"), F.col("customer_no").alias("__pu"), F.col("entry_no").alias("__pe"),
-        F.col("posting_date").alias("__pay_posting"), F.col("closed_at").alias("__pay_closed"))
+    settled = F.when(F.col("closed_at") == _sentinel(), F.col("posting_date")).otherwise(F.col("closed_at"))
+    pay = (j.where(F.col("entry_type") == 2)
+           .groupBy(F.col("company").alias("__pc"), F.col("customer_no").alias("__pu"), F.col("entry_no").alias("__pe"))
+           .agg(F.max(settled).alias("settled")))
     pairs = inv.join(pay, (F.col("company") == F.col("__pc")) & (F.col("customer_no") == F.col("__pu"))
                      & (F.col("entry_no") == F.col("__pe")))
     pairs = pairs.join(live, (F.col("company") == F.col("__lc")) & (F.col("customer_no") == F.col("__lu"))
                        & (F.col("entry_no") == F.col("__le")), "left_semi")
-    settled = F.when(F.col("__pay_closed") == _sentinel(), F.col("__pay_posting")).otherwise(F.col("__pay_closed"))
-    pairs = pairs.withColumn("settled", settled).where(month_diff(F.col("posting_date"), F.col("settled")) != 0)
+    pairs = pairs.where(month_diff(F.col("posting_date"), F.col("settled")) != 0)
     x = expand_month_ends(pairs, F.col("posting_date"), F.col("settled"), start=start, last_period=last_period)
     x = _age(x).withColumn("company", company_key("company"))
     w = Window.partitionBy("company", "customer_no", "entry_no", "document_no", "period_end").orderBy(
-        F.col("due_aged_days").asc_nulls_last(), F.col("settled").asc_nulls_last(), F.col("amount"))
+        F.col("due_aged_days").asc_nulls_last(), F.col("amount"), F.col("detail_no"))
     first = x.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
     due = _bands(buckets, "__due")
     inv_b = _bands(buckets, "__inv")
@@ -729,7 +723,7 @@ def days_sales_outstanding(detail: DataFrame, entries: DataFrame, invoices: Data
                            window_days: int = 90, start: _dt.date = DEFAULT_START) -> DataFrame:
     """Days sales outstanding per customer and month end.
 
-    ``dso = balance / sales * window_days``, where ``balance`` is what the
+    ``dso = balance / sales * window_days`` (NULL without sales), where ``balance`` is what the
     customer owed at the month end (:func:`customer_balances`) and ``sales``
     the customer's posted sales invoice amounts in the ``window_days`` days
     up to it.  The trailing window is an interval expansion too: an invoice
@@ -743,26 +737,32 @@ def days_sales_outstanding(detail: DataFrame, entries: DataFrame, invoices: Data
                           start=start, last_period=as_of - _dt.timedelta(days=1))
     sales = x.groupBy("period_end", "company", "customer_no").agg(F.sum("amount").cast(MONEY).alias("sales"))
     j = bal.join(sales, ["period_end", "company", "customer_no"], "full")
-    from ledgerspark.functions.columns import safe_ratio
-
     return j.select("period_end", "company", "customer_no", "balance",
                     F.coalesce(F.col("sales"), F.lit(0).cast(MONEY)).alias("sales"),
-                    (safe_ratio(F.col("balance"), F.coalesce(F.col("sales"), F.lit(0)))
-                     * F.lit(float(window_days))).alias("dso"))
+                    F.when(F.col("sales") != 0, F.col("balance").cast("double") / F.col("sales").cast("double")
+                           * F.lit(float(window_days))).alias("dso"))
 
 
-def overdue_trend(snapshot_rows: DataFrame) -> DataFrame:
+def overdue_trend(snapshot_rows: DataFrame, last_period: _dt.date) -> DataFrame:
     """Each customer's overdue balance per month end and its change from the previous month end.
 
-    Overdue means a negative due age.  The window runs per customer over its
-    month ends only, a few hundred rows at most.
+    Overdue means a negative due age.  A customer without open entries at a
+    month end owes nothing then, so the month after a customer's last open
+    entry is listed too, with zero balances.  Every month's balance is also
+    carried to the next one (``last_period`` at the latest), where one sum
+    brings both together.
     """
+    zero = F.lit(0).cast(MONEY)
     o = (snapshot_rows.groupBy("period_end", company_key("company").alias("company"), "customer_no")
-         .agg(F.coalesce(F.sum(F.when(F.col("due_aged_days") < 0, F.col("balance"))), F.lit(0)).cast(MONEY)
+         .agg(F.coalesce(F.sum(F.when(F.col("due_aged_days") < 0, F.col("balance"))), zero).cast(MONEY)
               .alias("overdue"),
               F.sum("balance").cast(MONEY).alias("balance")))
-    w = Window.partitionBy("company", "customer_no").orderBy("period_end")
-    prev = F.lag("overdue").over(w)
-    return o.select("period_end", "company", "customer_no", "balance", "overdue",
-                    prev.alias("previous_overdue"), (F.col("overdue") - F.coalesce(prev, F.lit(0))).cast(MONEY)
-                    .alias("change"))
+    following = F.when(F.col("period_end") < F.lit(last_period),
+                       F.least(F.last_day(F.add_months("period_end", 1)), F.lit(last_period)))
+    months = o.select("company", "customer_no", F.inline(F.array(
+        F.struct("period_end", "balance", "overdue", zero.alias("previous_overdue")),
+        F.struct(following.alias("period_end"), zero.alias("balance"), zero.alias("overdue"),
+                 F.col("overdue").alias("previous_overdue")))))
+    t = (months.where(F.col("period_end").isNotNull()).groupBy("period_end", "company", "customer_no")
+         .agg(*[F.sum(c).cast(MONEY).alias(c) for c in ("balance", "overdue", "previous_overdue")]))
+    return t.withColumn("change", (F.col("overdue") - F.col("previous_overdue")).cast(MONEY))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import SENTINEL_DATE, as_date, company_key
-from ledgerspark.operators.joins import checked_broadcast
 
 MONEY = "decimal(18,2)"
 # Pseudo-entries of company history mixed into every customer's rate.
@@ -30,8 +29,8 @@ def _entries(entries: DataFrame) -> DataFrame:
 
 
 def payment_history(entries: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Per company and customer: entries settled before ``as_of`` and how many of them late."""
-    e = _entries(entries)
+    """Per company and customer: receivables settled before ``as_of`` and how many of them late."""
+    e = _entries(entries.where(F.col("positive") == 1))
     closed = e.where((F.col("is_open") == 0) & F.col("closed_at").isNotNull()
                      & (F.col("closed_at") != F.lit(SENTINEL_DATE)) & (F.col("closed_at") < F.lit(as_of))
                      & F.col("due_date").isNotNull())
@@ -45,8 +44,9 @@ def late_payment_scores(detail: DataFrame, entries: DataFrame, as_of: _dt.date,
     """Open receivables at ``as_of`` with the chance of being paid after their due date.
 
     Open means posted by ``as_of`` and not closed before it.  The balance is
-    the sum of the entry's movements posted by ``as_of``; settled entries
-    (zero balance) are left out.
+    the sum of the entry's movements posted by ``as_of``; settled entries and
+    credits (zero or negative balance) are left out.  An entry past its due
+    date is late for certain and scores 1.
     """
     hist = payment_history(entries, as_of)
     company = (hist.groupBy("company")
@@ -58,9 +58,9 @@ def late_payment_scores(detail: DataFrame, entries: DataFrame, as_of: _dt.date,
              .groupBy(F.col("company").alias("__c"), F.col("entry_no").alias("__e"))
              .agg(F.sum("amount").alias("balance")))
     open_items = (e.join(moves, (F.col("raw_company") == F.col("__c")) & (F.col("entry_no") == F.col("__e")))
-                  .where(F.col("balance") != 0))
+                  .where(F.col("balance") > 0))
     scored = (open_items.join(hist, ["company", "customer_no"], "left")
-              .join(checked_broadcast(company), "company", "left"))
+              .join(company, "company", "left"))
     n = F.coalesce(F.col("history_entries"), F.lit(0))
     late = F.coalesce(F.col("history_late"), F.lit(0))
     prior = F.coalesce(F.col("company_rate"), F.lit(0.5))
@@ -70,4 +70,5 @@ def late_payment_scores(detail: DataFrame, entries: DataFrame, as_of: _dt.date,
         F.datediff(F.lit(as_of), F.col("due_date")).alias("days_overdue"),
         n.cast("bigint").alias("history_entries"), late.cast("bigint").alias("history_late"),
         F.when(n > 0, late / n).alias("late_rate"),
-        ((late + F.lit(prior_weight) * prior) / (n + F.lit(prior_weight))).alias("score"))
+        F.when(F.col("due_date") < F.lit(as_of), F.lit(1.0))
+        .otherwise((late + F.lit(prior_weight) * prior) / (n + F.lit(prior_weight))).alias("score"))

@@ -71,7 +71,7 @@ def test_late_payment_scores_match_pandas(spark, sf001):
         e[c] = pd.to_datetime(e[c]).dt.date
     e["co"] = e["company"].str.replace("_", ".")
     s = dt.date(1753, 1, 1)
-    closed = e[(e.is_open == 0) & e.closed_at.notna() & (e.closed_at != s) & (e.closed_at < as_of) & e.due_date.notna()]
+    closed = e[(e.positive == 1) & (e.is_open == 0) & e.closed_at.notna() & (e.closed_at != s) & (e.closed_at < as_of) & e.due_date.notna()]
     hist = closed.assign(late=closed.closed_at > closed.due_date).groupby(["co", "customer_no"]).agg(
         n=("late", "size"), late=("late", "sum"))
     comp = hist.groupby(level=0).sum()
@@ -81,9 +81,9 @@ def test_late_payment_scores_match_pandas(spark, sf001):
     want = {}
     for _, r in e[(e.posting_date <= as_of) & ((e.closed_at == s) | (e.closed_at >= as_of))].iterrows():
         b = bal.get((r.company, r.entry_no))
-        if b is None or b == 0:
+        if b is None or b <= 0:
             continue
         n, late = (hist.loc[(r.co, r.customer_no)] if (r.co, r.customer_no) in hist.index else (0, 0))
         prior = comp_rate.get(r.co, 0.5)
-        want[(r.co, r.entry_no)] = (int(n), int(late), round((late + 10 * prior) / (n + 10), 9))
+        want[(r.co, r.entry_no)] = (int(n), int(late), 1.0 if pd.notna(r.due_date) and r.due_date < as_of else round((late + 10 * prior) / (n + 10), 9))
     assert got == want

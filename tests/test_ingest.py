@@ -21,17 +21,27 @@ MANIFESTS = {
     "p/null_labels/info.json": '{"title": "t", "pipelineId": "id3", "metadata": {"labels": null}}',
     "p/string_labels/info.json": '{"title": "t", "pipelineId": "id3", "metadata": {"labels": "abc"}}',
     "p/number_labels/info.json": '{"title": "t", "pipelineId": "id3", "metadata": {"labels": ["a", 1]}}',
+    "p/text_after/info.json": '{"title": "t", "pipelineId": "id4", "metadata": {"labels": ["a"]}} x',
+    "p/member_after/info.json": '{"title": "t", "pipelineId": "id4", "metadata": {"labels": ["a"]}}, "b": 1',
+    "p/item_after/info.json": '{"title": "t", "pipelineId": "id4", "metadata": {"labels": ["a"]}}, 1',
+    "p/repeated_key/info.json": '{"title": "t", "title": "u", "pipelineId": "id4", "metadata": {"labels": ["a"]}}',
     "p/null_item/info.json": '{"title": "t", "pipelineId": "id3", "metadata": {"labels": ["a", null]}}',
 }
 
 
+def _distinct_keys(pairs):
+    if len(dict(pairs)) < len(pairs):
+        raise ValueError("repeated key")
+    return dict(pairs)
+
+
 def _python_json_check(body):
     if body is None:
         return "missing_file", None
     if body == "":
         return "empty_file", None
     try:
-        d = json.loads(body)
+        d = json.loads(body, object_pairs_hook=_distinct_keys)
     except ValueError:
         return "bad_json", None
     if not isinstance(d, dict):
