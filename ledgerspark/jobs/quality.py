@@ -63,20 +63,16 @@ def purchase_line_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reading_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Split readings into a clean table and a quarantine table; return both, tagged.
+    """Split readings into clean and quarantined ones; return both, tagged.
 
-    ``out`` is a new folder that receives ``clean/`` and ``quarantine/``; by
-    default one under the session's checkpoint folder.
+    ``out`` is a new folder that receives them in one pass, as ``clean=true/``
+    and ``clean=false/``; by default one under the session's checkpoint folder.
     """
     (readings,) = tables(spark, root, "equipment_reading")
-    tagged = q.tag_readings(readings)
+    tagged = q.tag_readings(readings).withColumn("clean", F.col("reason").isNull())
     out = out or os.path.join(checkpoint_dir(spark), f"reading-quarantine-{uuid.uuid4().hex}")
-    clean_path, bad_path = os.path.join(out, "clean"), os.path.join(out, "quarantine")
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
-    tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(bad_path)
-    clean = spark.read.parquet(clean_path).withColumn("reason", F.lit(None).cast("string"))
-    bad = spark.read.parquet(bad_path)
-    return clean.unionByName(bad).select("reading_id", "site_name", "equipment_group", "reason")
+    tagged.write.mode("errorifexists").partitionBy("clean").parquet(out)
+    return spark.read.schema(tagged.schema).parquet(out).select("reading_id", "site_name", "equipment_group", "reason")
 
 
 def entry_header_check(spark: SparkSession, root: str) -> DataFrame:

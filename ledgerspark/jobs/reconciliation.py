@@ -98,5 +98,7 @@ def bucket_probe(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> Dat
 def documents_only_in(spark: SparkSession, root: str, as_of: _dt.date = AS_OF,
                       period: _dt.date = CHECK_PERIOD) -> DataFrame:
     """Full new aging rows of one month end whose document the legacy aging lacks."""
-    new, old = _sides(spark, root, as_of, keyed=True)
+    inputs = aging_inputs(spark, root)
+    new = rc.aging_snapshot(*inputs, as_of=as_of)
+    old = rc.legacy_rows(*inputs, as_of=as_of, start=period.replace(day=1))
     return rec.documents_only_in(new, old, period)

@@ -8,6 +8,8 @@ readings.  All are aggregates and anti-joins; none collects a group.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,12 +74,18 @@ def company_spelling_variants(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _loaded_again(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose key more than one row has (NULLs equal), found from the key columns alone."""
+    again = df.groupBy(*keys).count().where("count > 1").select(*[F.col(k).alias(f"__{k}") for k in keys])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return df.join(again, same, "left_semi")
+
+
 def duplicate_rows(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Keys loaded more than once: how many rows, and whether they are identical (NULLs equal)."""
-    return (df.groupBy("company", F.col(key).alias("key_no"))
+    return (_loaded_again(df, ["company", key]).groupBy("company", F.col(key).alias("key_no"))
             .agg(F.count(F.lit(1)).alias("copies"),
                  (F.count_distinct(F.struct(*df.columns)) == 1).alias("identical"))
-            .where(F.col("copies") > 1)
             .select(F.lit(table_name).alias("table_name"), "company", "key_no", "copies", "identical"))
 
 
@@ -156,14 +164,14 @@ def purchase_orphans(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def purchase_line_repeats(lines: DataFrame) -> DataFrame:
     """Lines loaded more than once and the spend the extra copies add."""
-    g = lines.groupBy("company", "invoice_no", "line_no").agg(
+    keys = ["company", "invoice_no", "line_no"]
+    g = _loaded_again(lines, keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("copies"), F.count("amount").alias("__n"),
         F.min("amount").alias("__lo"), F.max("amount").alias("__hi"),
         (F.count_distinct(F.struct(*lines.columns)) == 1).alias("identical"))
     same = (F.col("__n") == F.col("copies")) & (F.col("__lo") == F.col("__hi"))
     extra = F.when(same, (F.col("copies") - 1) * F.col("__lo")).cast(MONEY)
-    return g.where(F.col("copies") >= 2).select("company", "invoice_no", "line_no", "copies",
-                                                extra.alias("extra_amount"), "identical")
+    return g.select(*keys, "copies", extra.alias("extra_amount"), "identical")
 
 
 QUARANTINE_REASONS = ["null_value", "null_equipment", "untrimmed_group", "negative_value", "repeat"]
