@@ -35,9 +35,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: Tables that this process has written and not removed yet.
+_written: list[str] = []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a new table under the checkpoint folder and read it back."""
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
+    _written.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_tables(spark: SparkSession) -> None:
+    """Delete the intermediate tables that this process has written.
+
+    Results that read them cannot be computed afterwards, so store those first.
+    """
+    context = spark.sparkContext
+    while _written:
+        path = context._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
