@@ -21,7 +21,10 @@ SYMBOLS = b"#*$%&|<>"
 
 
 class Band(NamedTuple):
-    """What a language's text must reach: characters per token, share of byte tokens, token entropy in bits."""
+    """What a language's text must reach: characters per token, share of byte tokens, token entropy in bits.
+
+    A short text only has to reach ``ENTROPY_SHARE`` of the entropy that its number of tokens allows.
+    """
 
     least_chars_per_token: float
     most_byte_share: float
@@ -32,6 +35,8 @@ BANDS = {"en": Band(1.90, 0.2, 5.35), "de": Band(1.95, 0.2, 5.30), "fr": Band(1.
          "es": Band(1.82, 0.2, 5.35)}
 #: For every other language, and where none is given.
 ANY = Band(0.8, 0.6, 3.5)
+#: n tokens have log2(n) bits at most; prose of 50 to 120 words has over 0.78 of that.
+ENTROPY_SHARE = 0.78
 
 _PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -92,15 +97,15 @@ def measure(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",
             chars = int(table.columns[0][own].sum()) if len(own) else 0
             rows.append((len(own), chars, int(table.columns[1][own].sum()) if len(own) else 0, repeated_lines(text),
                          repeated_words(own), chars / max(1, len(ids)), float(table.spelled[ids].mean()) if len(ids) else 0.0,
-                         float(-(share * np.log2(share)).sum()) if len(ids) else 0.0))
+                         float(-(share * np.log2(share)).sum()) if len(ids) else 0.0, len(ids)))
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "chars_per_token", "byte_share",
-                 "token_entropy")
+                 "token_entropy", "n_tokens")
         return dict(zip(names, map(list, zip(*rows, strict=True)), strict=True))
 
     rows = docs.select(*keep, F.col("text").cast("binary").alias("measured_text"))
     return map_batches(rows, kernel, "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                                      "n_repeat_words long, chars_per_token double, byte_share double, "
-                                     "token_entropy double", keep)
+                                     "token_entropy double, n_tokens long", keep)
 
 
 def judge(docs: DataFrame, vocabulary: str, bands: dict[str, Band] = BANDS, other: Band = ANY,
@@ -123,9 +128,10 @@ def judge(docs: DataFrame, vocabulary: str, bands: dict[str, Band] = BANDS, othe
 
     rows = measure(docs.withColumn("judged_lang", F.col("lang")), vocabulary, (*keep, "judged_lang"))
     fits = ((F.col("chars_per_token") >= limit(0)) & (F.col("byte_share") <= limit(1))
-            & (F.col("token_entropy") >= limit(2)))
+            & (F.col("token_entropy") >= F.least(limit(2), ENTROPY_SHARE * F.log2(F.greatest("n_tokens", F.lit(1))))))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & fits).drop("judged_lang")
+    return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & fits).drop(
+        "judged_lang", "n_tokens")
 
 
 def drop_low_quality(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -16,6 +16,24 @@ new tariff, and their crews were glad to see lights behind the windows. Nobody e
 people gathered near the gate, shared bread, talked about storms along the northern coast, and argued over which captain
 would leave first. When a clerk finally stepped outside with the papers, every voice fell silent at once."""
 
+#: From the Universal Declaration of Human Rights, which has short texts that repeat some words.
+SHORT = {
+    "en": """Everyone has the right to freedom of thought, conscience and religion; this right includes freedom to change
+his religion or belief, and freedom, either alone or in community with others and in public or private, to manifest his
+religion or belief in teaching, practice, worship and observance. Everyone has the right to freedom of opinion and
+expression.""",
+    "de": """Jeder hat das Recht auf Gedanken-, Gewissens- und Religionsfreiheit; dieses Recht schließt die Freiheit ein,
+seine Religion oder seine Weltanschauung zu wechseln, sowie die Freiheit, seine Religion oder seine Weltanschauung allein
+oder in Gemeinschaft mit anderen, öffentlich oder privat durch Lehre, Ausübung, Gottesdienst und Kulthandlungen zu
+bekennen. Jeder hat das Recht auf Meinungsfreiheit.""",
+    "fr": """Toute personne a droit à la liberté de pensée, de conscience et de religion ; ce droit implique la liberté de
+changer de religion ou de conviction ainsi que la liberté de manifester sa religion ou sa conviction seule ou en commun,
+tant en public qu'en privé, par l'enseignement, les pratiques, le culte et l'accomplissement des rites.""",
+    "es": """Toda persona tiene derecho a la libertad de pensamiento, de conciencia y de religión; este derecho incluye la
+libertad de cambiar de religión o de creencia, así como la libertad de manifestar su religión o su creencia, individual y
+colectivamente, tanto en público como en privado, por la enseñanza, la práctica, el culto y la observancia.""",
+}
+
 
 def _counts(text):
     text = text or ""
@@ -62,6 +80,13 @@ def test_rejected_documents_go_and_the_rest_is_unchanged(spark):
     assert quality_rules.judge(spark.createDataFrame([], SCHEMA), vocabulary(MULTI)).count() == 0
 
 
+def test_short_prose_is_kept_in_each_language(spark):
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(SHORT.items())]
+    found = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary(MULTI)).collect()
+    assert all(50 <= r.n_words <= 80 for r in found)
+    assert [r.doc_id for r in found if not r.kept] == []
+
+
 def test_model_tells_held_out_texts_apart(spark):
     dice = random.Random(9)
     rows, labels = [], []
