@@ -33,6 +33,9 @@ tant en public qu'en privé, par l'enseignement, les pratiques, le culte et l'ac
 libertad de cambiar de religión o de creencia, así como la libertad de manifestar su religión o su creencia, individual y
 colectivamente, tanto en público como en privado, por la enseñanza, la práctica, el culto y la observancia.""",
 }
+HINDI = """सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है। उन्हें बुद्धि और अन्तरात्मा की देन
+प्राप्त है और परस्पर उन्हें भाईचारे के भाव से बर्ताव करना चाहिए। प्रत्येक व्यक्ति को जीवन, स्वाधीनता और वैयक्तिक सुरक्षा का अधिकार है।
+कोई भी गुलामी या दासता की हालत में न रखा जाएगा।"""
 
 
 def _counts(text):
@@ -81,12 +84,23 @@ def test_rejected_documents_go_and_the_rest_is_unchanged(spark):
 
 
 def test_short_prose_is_kept_in_each_language(spark):
-    rows = [(i, text, lang) for i, (lang, text) in enumerate(SHORT.items())]
+    tags = [(lang, text) for lang, text in SHORT.items()] + [(None, text) for text in SHORT.values()]
+    rows = [(i, text, lang) for i, (lang, text) in enumerate([*tags, ("EN-us", SHORT["en"]), ("hi", HINDI), (None, HINDI)])]
     found = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary(MULTI)).collect()
     assert all(50 <= r.n_words <= 80 for r in found)
     assert [r.doc_id for r in found if not r.kept] == []
 
 
+def test_junk_is_rejected_whatever_its_language_tag(spark):
+    dice = random.Random(4)
+    # made up for the test: word fragments with symbols between them
+    junk = " ".join("".join(dice.choices(["th", "ea", "nd", "er", "in", "ou"], k=dice.randint(1, 4)))
+                    + dice.choice(["&&&", "***", "$$$", "###"]) for _ in range(150))
+    rows = [(i, junk, lang) for i, lang in enumerate(["en", "EN", "en-US", "de_AT", "it", "", None])]
+    found = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary(MULTI)).collect()
+    assert not any(r.base_failed or r.kept for r in found)
+
+
 def test_model_tells_held_out_texts_apart(spark):
     dice = random.Random(9)
     rows, labels = [], []
