@@ -2,14 +2,19 @@
 
 A logistic regression over word n-grams names the licence family of each
 paragraph that could hold a statement.  Its training set is made from the
-names and phrasings below, with sentences that only sound like licences as an
-unknown class.  A family counts only if its probability passes a threshold
-set on sentences the model was not fitted to, and if the words of one of the
-family's names all stand in the paragraph.
+names, phrasings and standard texts below, with sentences that only sound like
+licences as an unknown class.  A family counts only if its probability passes a
+threshold set on sentences the model was not fitted to, and if the words of one
+of the family's names, or of the sentence that marks its text, all stand in the
+paragraph.
 """
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
@@ -21,18 +26,45 @@ UNKNOWN = "unknown"
 #: Names under which each family is cited.
 FAMILIES = {
     "MIT": ["MIT License", "MIT licence", "Expat License"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 license", "Apache License 2.0"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3", "GPLv3 license"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2", "GPLv2 license"],
-    "LGPL": ["GNU Lesser General Public License", "GNU LGPL license"],
-    "BSD": ["BSD License", "BSD 3-Clause License", "BSD 2-Clause License"],
-    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0 license"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 license", "Apache License 2.0", "Apache-2.0"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3", "GPLv3", "GPL-3.0", "GPL version 3"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2", "GPLv2", "GPL-2.0", "GPL version 2"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL license", "LGPL-2.1",
+             "LGPL-3.0", "LGPLv2.1", "LGPLv3"],
+    "BSD": ["BSD License", "BSD 3-Clause", "BSD 2-Clause"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC0": ["CC0 1.0", "Creative Commons Zero license"],
     "proprietary": ["All rights reserved"],
 }
+#: Sentences that mark a licence's own text, which need not name it.
+MARKS = {
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy to deal in without restriction"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+            "following conditions are met"],
+}
+#: Standard texts and file headers.
+TEXTS = {
+    "MIT": ["""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+            documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+            rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
+            permit persons to whom the Software is furnished to do so, subject to the following conditions:"""],
+    "BSD": ["""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+            following conditions are met:""",
+            "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+    "Apache-2.0": ["""Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+                   compliance with the License.""", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+                   """The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use
+                   this file except in compliance with the License."""],
+    "MPL-2.0": ["""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+                not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""],
+} | {family: [f"""This {thing} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} as
+              published by the Free Software Foundation{either} version {version} of the License, or (at your option) any later
+              version.""" for thing in ("program", "library") for mark, either in ((":", ", either"), (";", "; either"))]
+     for family, name, version in (("GPL-3.0", "General Public License", "3"), ("GPL-2.0", "General Public License", "2"),
+                                   ("LGPL", "Lesser General Public License", "2.1"))}
 PHRASINGS = ["{}.", "Released under the {}.", "Licensed under {}.", "Licensed under the {}.",
              "This work is licensed under the {}.", "This software is distributed under the terms of the {}.",
              "Copyright the authors. {}.", "See the {} for the full text.", "Its use is subject to the {}."]
@@ -44,7 +76,7 @@ UNRELATED = ["Her driver's license was renewed under the new rules.", "The licen
              "The commons are open to the public.", "See the full text of the speech.", "The version was released in May.",
              "Fishing licenses are sold at the harbour.", "The use of the hall is subject to a fee.",
              "The general public was licensed to enter.", "A poetic licence that the critics disliked."]
-#: A statement has at least one of these, in lower case.
+#: A statement of a licence that is not listed here has at least one of these, in lower case.
 CUES = ["licen", "rights reserved", "copyright", "cc by", "cc0", "gpl", "creative commons"]
 
 
@@ -52,8 +84,34 @@ def _words(text):
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), lambda w: w != ""))
 
 
+def _name_words(name: str) -> list[str]:
+    """The different words of a name, split as ``_words`` does."""
+    return list(dict.fromkeys(re.findall(r"(?:[^\W_]|\.(?=\d))+", name.lower())))
+
+
+def _anchor(name: str) -> str:
+    """The word of a name that fewest other texts hold: a version number or else the longest."""
+    return max(_name_words(name), key=lambda w: (len(w) > 2 and w[0].isdigit(), len(w)))
+
+
+def paragraphs(text):
+    """The paragraphs of a text, each as the number of its first line, a separator and its lines, which are numbered too.
+
+    A line continues the one before unless that ends a sentence or is a table's,
+    either has no letter or digit, or the line is an item of a list.  Where it starts with a
+    capital, the one before must also be as long as wrapped lines are.
+    """
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.concat(i.cast("string"), F.lit("\x01"), line))
+    after = F.regexp_replace(F.array_join(lines, "\n"),
+                             r"""([.!?:]["')\]]*[ \t\r]*|(?<=\x01)[^\p{L}\p{N}\n]*|\|[^|\n]*)\n""", "$1\n\x02")
+    before = F.regexp_replace(after, r"\n(?=\d+\x01(?:[^\p{L}\p{N}\n]*(?:\n|$)|[ \t]*(?:[-•]|\d+[.)])[ \t]))", "\n\x02")
+    capital = F.regexp_replace(before, r"(?:(?<=\x01[^\n]{0,39})|(?<=[^\n\x01]{121}))\n(?=\d+\x01[^\p{L}\p{N}\n]*\p{Lu})",
+                               "\n\x02")
+    return F.split(capital, "\n\x02")
+
+
 _GRAMS = """SELECT *, array_distinct(concat(tokens, transform(sequence(1, greatest(size(tokens) - 1, 1)),
-            i -> concat_ws(' ', tokens[i - 1], tokens[i])))) AS grams FROM __THIS__"""
+            i -> concat_ws(' ', get(tokens, i - 1), get(tokens, i))))) AS grams FROM __THIS__"""
 
 
 def train(spark: SparkSession) -> tuple[PipelineModel, float]:
@@ -63,6 +121,7 @@ def train(spark: SparkSession) -> tuple[PipelineModel, float]:
     wrong answer and the least sure right one, and one half at least.
     """
     cited = [(family, p.format(name)) for family, names in FAMILIES.items() for name in names for p in PHRASINGS]
+    cited += [(family, text) for family, texts in TEXTS.items() for text in texts] * 5
     cited += [(UNKNOWN, text) for text in UNRELATED] * 4
     rows = (spark.createDataFrame([(i, *row) for i, row in enumerate(cited)], "n int, family string, text string")
             .select("n", "family", _words(F.col("text")).alias("tokens")).coalesce(1).cache())
@@ -81,32 +140,35 @@ def train(spark: SparkSession) -> tuple[PipelineModel, float]:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id, paragraph, family, probability, statement`` for each licence statement.
 
-    ``paragraph`` counts the lines of the text from 0.  Paragraphs that cite a
-    licence the model does not know have the family ``unknown``.  Null and empty
-    texts have no statement, and rows without an id or repeated rows are scanned
-    like any other.
+    ``paragraph`` is the line it starts in, counted from 0; wrapped lines belong
+    to one paragraph.  Paragraphs that cite a licence the model does not know have
+    the family ``unknown``.  Null and empty texts have no statement, and rows
+    without an id or repeated rows are scanned like any other.
     """
     model, least = train(docs.sparkSession)
     names = sorted([*FAMILIES, UNKNOWN])
-
-    def has_cue(text):
-        found = F.lit(False)
-        for cue in CUES:
-            found = found | F.contains(F.lower(text), F.lit(cue))
-        return found
-
-    lines = (docs.select("doc_id", "text").where(has_cue(F.col("text")))
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "statement"))
-             .where(has_cue(F.col("statement"))).withColumn("tokens", _words(F.col("statement"))))
-    chances = vector_to_array("probability")
-    scored = model.transform(lines).select(
-        "doc_id", "paragraph", "statement", "tokens", F.array_max(chances).alias("probability"),
-        F.element_at(F.array(*map(F.lit, names)), F.col("prediction").cast("int") + 1).alias("family"))
-    confirmed = F.lit(False)
-    for family, cited in FAMILIES.items():
-        for name in cited:
-            whole = F.size(F.array_except(_words(F.lit(name)), F.col("tokens"))) == 0
-            confirmed = confirmed | ((F.col("family") == family) & whole)
-    sure = confirmed & (F.col("probability") >= least)
-    return scored.select("doc_id", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"),
-                         "probability", "statement")
+    signs = [(family, name) for group in (FAMILIES, MARKS) for family, cited in group.items() for name in cited]
+    known = F.array(*[F.struct(F.lit(family).alias("family"), F.array(*map(F.lit, _name_words(name))).alias("words"))
+                      for family, name in signs])
+
+    def has_any(text, parts):
+        # the array holds the text in lower case, so that it is made once for all parts
+        return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, [F.contains(low, F.lit(part)) for part in parts]))
+
+    possible = sorted({*CUES, *(_anchor(name) for _, name in signs)})
+    found = (docs.select("doc_id", "text").where(has_any(F.col("text"), possible))
+             .select("doc_id", F.explode(paragraphs(F.col("text"))).alias("lines")).where(has_any(F.col("lines"), possible))
+             .select("doc_id", F.substring_index("lines", "\x01", 1).cast("int").alias("paragraph"),
+                     F.regexp_replace("lines", r"(?<![^\n])\d+\x01", "").alias("statement"))
+             # exploding an array of one value keeps Spark from computing the value again for each use
+             .select("*", F.explode(F.array(_words(F.col("statement")))).alias("tokens"))
+             .select("*", F.explode(F.array(F.filter(
+                 known, lambda sign: F.size(F.array_except(sign["words"], F.col("tokens"))) == 0)["family"])).alias("named"))
+             .withColumn("cued", has_any(F.col("statement"), CUES)).where(F.col("cued") | (F.size("named") > 0)))
+    chances = F.explode(F.array(vector_to_array("probability"))).alias("chances")
+    scored = model.transform(found).select("doc_id", "paragraph", "statement", "named", "cued", chances).withColumn(
+        "probability", F.array_max("chances")).withColumn("family", F.element_at(
+            F.array(*map(F.lit, names)), F.array_position("chances", F.col("probability")).cast("int")))
+    sure = F.array_contains("named", F.col("family")) & (F.col("probability") >= least)
+    return scored.where(F.col("cued") | sure).select(
+        "doc_id", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "probability", "statement")

@@ -22,5 +22,42 @@ def test_families_are_named_and_others_are_unknown(spark):
     assert rows == {(1, i + 1): line for i, line in enumerate(lines)}
 
 
+#: Standard notices as files carry them, and short names.
+NOTICES = {
+    "Distributed under CC-BY-SA-4.0.": "CC-BY-SA-4.0",
+    "BSD-3-Clause": "BSD",
+    "MPL-2.0": "MPL-2.0",
+    "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+    """# Licensed under the Apache License, Version
+# 2.0 (the "License"); you may not use this file except in compliance
+# with the License.""": "Apache-2.0",
+    """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.""": "GPL-3.0",
+    """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""": "LGPL",
+    """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""": "MIT",
+    """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:""": "BSD",
+}
+
+
+def test_wrapped_notices_short_names_and_texts_without_a_title(spark):
+    text = "\n\n".join(["Sales grew by 4.0 percent\nin May", *NOTICES, "- one clause\n- by 2.0"])
+    rows = find_licenses(frame(spark, [(1, text)])).orderBy("paragraph").collect()
+    assert [(r.statement, r.family) for r in rows] == list(NOTICES.items())
+    lines = text.split("\n")
+    assert all(lines[r.paragraph] == r.statement.split("\n")[0] for r in rows)
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
