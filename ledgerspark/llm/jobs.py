@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import (
+    byte_pairs,
+    centroids,
     exact_dedup,
     licenses,
     packing,
@@ -86,3 +88,21 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     coded = pieces.encode_documents(docs.select("doc_id", "text"), vocabulary("piece_bpe_32k.model"))
     return coded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "ids_crc32",
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's cluster, its squared distance, and the cluster's inertia and centroid."""
+    found = centroids.cluster_vectors(read(spark, root, "embeddings"), k=8, rounds=10, width=64, scale=1024, seed=3)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        _list_digest("centroid").alias("centroid_sha256"))
+
+
+def byte_pair_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's byte-level tokens, and the digest of the bytes they decode to."""
+    coded = byte_pairs.encode_documents(read(spark, root, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _list_digest("ids").alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _list_digest(numbers: str) -> Column:
+    return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), ","), 256)
