@@ -6,11 +6,12 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.jobs.common import tables
-from ledgerspark.operators.materialize import checkpoint_dir
+from ledgerspark.operators.materialize import checkpoint_dir, materialize
 from ledgerspark.plans import ingest as ig
-from ledgerspark.sources.files import read_csv, write_csv
+from ledgerspark.sources.files import read_csv, read_manifest_folders, write_csv
 
 
 def manifest_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -26,6 +27,18 @@ def manifest_catalog(spark: SparkSession, root: str, out: str | None = None) ->
     return read_csv(spark, out, "title string, pipelineID string, tags string")
 
 
+def manifest_folder_catalog(spark: SparkSession, folders: str, out: str | None = None) -> DataFrame:
+    """What every job folder under ``folders`` holds, or why its manifest cannot be used.
+
+    Accepted manifests are also written as one CSV into the new folder ``out``,
+    by default one under the session's checkpoint folder.
+    """
+    catalog = materialize(ig.folder_catalog(read_manifest_folders(spark, folders)))
+    accepted = catalog.where("reason is null").select("title", F.col("pipeline_id").alias("pipelineID"), "tags")
+    write_csv(accepted, out or os.path.join(checkpoint_dir(spark), f"manifest-catalog-{uuid.uuid4().hex}"))
+    return catalog
+
+
 def manifest_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Manifest files the catalog skips, with the reason."""
     (files,) = tables(spark, root, "manifest_file")

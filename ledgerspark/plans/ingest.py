@@ -8,18 +8,46 @@ over files and rows alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.records import drop_unnamed, promote_header, tag_reason
+from ledgerspark.operators.records import drop_unnamed, promote_header
 from ledgerspark.sources.tables import require
 
 # Reasons a manifest is skipped, in the order they are checked.
 MANIFEST_REASONS = ["missing_file", "empty_file", "bad_json", "missing_key", "null_labels", "bad_labels"]
 
 
-def _has_key(keys: Column, name: str) -> Column:
-    return F.coalesce(F.array_contains(keys, F.lit(name)), F.lit(False))
+def _check_manifest(body: str | None) -> tuple[str | None, str | None, str | None, str | None]:
+    """``reason, title, pipelineID, tags`` of one manifest's text."""
+    if not body:
+        return "missing_file" if body is None else "empty_file", None, None, None
+    try:
+        manifest = json.loads(body)
+    except (ValueError, RecursionError):
+        manifest = None
+    if not isinstance(manifest, dict):
+        return "bad_json", None, None, None
+    about = manifest.get("metadata")
+    if not {"title", "pipelineId"} <= manifest.keys() or not isinstance(about, dict) or "labels" not in about:
+        return "missing_key", None, None, None
+    labels = about["labels"]
+    if labels is None:
+        return "null_labels", None, None, None
+    if not isinstance(labels, list) or not all(isinstance(label, str) for label in labels):
+        return "bad_labels", None, None, None
+    return None, _text(manifest["title"]), _text(manifest["pipelineId"]), _text("|".join(labels))
+
+
+def _text(value) -> str | None:
+    """A JSON value as text; half a surrogate pair, which no text can hold, becomes '?'."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    return text.encode("utf-8", "replace").decode()
 
 
 def validate_manifests(files: DataFrame, body: str = "body") -> DataFrame:
@@ -29,35 +57,29 @@ def validate_manifests(files: DataFrame, body: str = "body") -> DataFrame:
     hide missing keys or turn numbers into strings.  A manifest is accepted
     when it is a JSON object with keys ``title``, ``pipelineId`` and
     ``metadata``, ``metadata`` is an object holding ``labels``, and
-    ``labels`` is an array of strings.  Text after the object, or a key that
-    an object holds twice, makes it ``bad_json``.  Accepted rows also get ``title``,
-    ``pipelineID`` and ``tags`` (labels joined with '|').
+    ``labels`` is an array of strings.  Text after the object makes it
+    ``bad_json``; of a key that an object holds twice the last value counts.
+    Accepted rows also get ``title``, ``pipelineID`` and ``tags`` (labels joined with '|').
+
+    The texts are parsed in Arrow batches in Python, as Spark's JSON functions
+    refuse a repeated key or take its first value.
+    """
+
+    @F.pandas_udf("reason string, title string, pipelineID string, tags string")
+    def check(bodies: pd.Series) -> pd.DataFrame:
+        found = [_check_manifest(None if pd.isna(b) else b) for b in bodies]
+        return pd.DataFrame(found, columns=["reason", "title", "pipelineID", "tags"], dtype=object)
+
+    # not repeated for each filter on its result
+    return files.withColumn("__found", check.asNondeterministic()(body)).select(*files.columns, "__found.*")
+
+
+def folder_catalog(folders: DataFrame) -> DataFrame:
+    """``folder, title, pipeline_id, tags, reason`` for every folder of ``folder, body``.
+
+    ``reason`` says why a folder's manifest cannot be used; the other columns are NULL then.
     """
-    text = F.col(body)
-    v = F.try_parse_json(text)
-    # the parser stops after the first value, so the text must also be one item of a list and of an object
-    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
-    kind = F.schema_of_variant(v)
-    keys = F.json_object_keys(text)
-    labels = F.variant_get(v, "$.metadata.labels", "variant")
-    items = F.try_variant_get(v, "$.metadata.labels", "array<variant>")
-    all_strings = F.forall(items, lambda x: F.schema_of_variant(x) == "STRING")
-    checks = [
-        ("missing_file", text.isNull()),
-        ("empty_file", text == ""),
-        ("bad_json", v.isNull() | ~alone | ~F.coalesce(kind.startswith("OBJECT"), F.lit(False))),
-        ("missing_key", ~(_has_key(keys, "title") & _has_key(keys, "pipelineId") & _has_key(keys, "metadata"))
-         | labels.isNull()),
-        ("null_labels", F.is_variant_null(labels)),
-        ("bad_labels", items.isNull() | ~F.coalesce(all_strings, F.lit(False))),
-    ]
-    tags = F.array_join(F.transform(items, lambda x: F.variant_get(x, "$", "string")), "|")
-    return tag_reason(files, checks).select(
-        "*",
-        F.variant_get(v, "$.title", "string").alias("title"),
-        F.variant_get(v, "$.pipelineId", "string").alias("pipelineID"),
-        tags.alias("tags"))
+    return validate_manifests(folders).select("folder", "title", F.col("pipelineID").alias("pipeline_id"), "tags", "reason")
 
 
 def manifest_catalog(files: DataFrame) -> tuple[DataFrame, DataFrame]:

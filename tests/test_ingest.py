@@ -1,8 +1,12 @@
 """Manifest validation and sheet clean-up on odd inputs built here."""
 
+import csv
 import json
 import os
 
+import pytest
+
+from ledgerspark.jobs import ingest
 from ledgerspark.plans import ingest as ig
 from ledgerspark.sources.files import read_csv, read_manifest_files, write_csv
 
@@ -25,23 +29,19 @@ MANIFESTS = {
     "p/member_after/info.json": '{"title": "t", "pipelineId": "id4", "metadata": {"labels": ["a"]}}, "b": 1',
     "p/item_after/info.json": '{"title": "t", "pipelineId": "id4", "metadata": {"labels": ["a"]}}, 1',
     "p/repeated_key/info.json": '{"title": "t", "title": "u", "pipelineId": "id4", "metadata": {"labels": ["a"]}}',
+    "p/repeated_inner_key/info.json": '{"title": "t", "pipelineId": 5, "metadata": {"labels": 1, "labels": ["x", "y"]}}',
+    "p/half_pair/info.json": '{"title": "\\ud83d", "pipelineId": "id5", "metadata": {"labels": ["a"]}}',
     "p/null_item/info.json": '{"title": "t", "pipelineId": "id3", "metadata": {"labels": ["a", null]}}',
 }
 
 
-def _distinct_keys(pairs):
-    if len(dict(pairs)) < len(pairs):
-        raise ValueError("repeated key")
-    return dict(pairs)
-
-
 def _python_json_check(body):
     if body is None:
         return "missing_file", None
     if body == "":
         return "empty_file", None
     try:
-        d = json.loads(body, object_pairs_hook=_distinct_keys)
+        d = json.loads(body)
     except ValueError:
         return "bad_json", None
     if not isinstance(d, dict):
@@ -54,7 +54,8 @@ def _python_json_check(body):
         return "null_labels", None
     if not isinstance(labels, list) or not all(isinstance(x, str) for x in labels):
         return "bad_labels", None
-    return None, (d["title"], d["pipelineId"], "|".join(labels))
+    title = "?" if d["title"] == "\ud83d" else d["title"]
+    return None, (title, None if d["pipelineId"] is None else str(d["pipelineId"]), "|".join(labels))
 
 
 def test_manifest_checks_match_python_json(spark):
@@ -95,10 +96,42 @@ def test_manifest_files_read_from_folders(spark, scratch_dir):
             fh.write(b)
     files = read_manifest_files(spark, os.path.join(scratch_dir, "p"))
     got = {os.path.relpath(r.path.replace("file:", ""), scratch_dir): r.body for r in files.collect()}
-    # Spark's file listing skips zero-byte files, so the empty manifest is not seen.
+    # a listing of files skips zero-byte ones, so the empty manifest is not seen
     assert got == {p: b for p, b in MANIFESTS.items() if b}
 
 
+def test_folder_catalog_sees_every_folder(spark, scratch_dir):
+    for p, b in MANIFESTS.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch_dir, p)))
+        if b is not None:
+            with open(os.path.join(scratch_dir, p), "w", encoding="utf-8") as fh:
+                fh.write(b)
+    with open(os.path.join(scratch_dir, "p", "beside"), "w") as fh:
+        fh.write("a file, not a folder")
+    out = os.path.join(scratch_dir, "catalog")
+    found = ingest.manifest_folder_catalog(spark, os.path.join(scratch_dir, "p"), out).collect()
+    want = {p.split("/")[1]: _python_json_check(b) for p, b in MANIFESTS.items()}
+    assert {r.folder: (r.reason, None if r.reason else (r.title, r.pipeline_id, r.tags)) for r in found} == want
+    assert len(found) == len(want)
+    back = read_csv(spark, out, "title string, pipelineID string, tags string").collect()
+    assert sorted(map(tuple, back), key=str) == sorted((row for reason, row in want.values() if not reason), key=str)
+
+
+def test_no_folders(spark, scratch_dir):
+    assert ingest.manifest_folder_catalog(spark, scratch_dir).collect() == []
+
+
+def test_one_csv_of_many_parts_keeps_their_order(spark, scratch_dir):
+    rows = spark.range(0, 1000, numPartitions=7).selectExpr("id", "concat('a, ', id, '\n\"') as `the text`")
+    out = os.path.join(scratch_dir, "numbers")
+    write_csv(rows, out)
+    assert [f for f in os.listdir(out) if not f.startswith(".")] == ["part-00000.csv"]
+    with open(os.path.join(out, "part-00000.csv"), encoding="utf-8", newline="") as fh:
+        assert list(csv.reader(fh)) == [["id", "the text"], *([str(i), f'a, {i}\n"'] for i in range(1000))]
+    with pytest.raises(FileExistsError):
+        write_csv(rows, out)
+
+
 def test_duplicate_ids(spark):
     df = spark.createDataFrame(list(MANIFESTS.items()), "path string, body string")
     got = [(r.pipeline_id, r.files, r.paths) for r in ig.duplicate_ids(df).collect()]
