@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.jobs.common import tables
+from ledgerspark.jobs.common import CLOSED_MONTH, tables
 from ledgerspark.plans import accounts as ac
 
 
@@ -38,6 +40,18 @@ def account_balance_latest(spark: SparkSession, root: str) -> DataFrame:
     return ac.latest_balances(archive)
 
 
+def account_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    """When and by how much each account's month-end balances were restated."""
+    (archive,) = tables(spark, root, "gl_account_archive")
+    return ac.balance_history(archive)
+
+
+def unmapped_accounts_alert(spark: SparkSession, root: str, period_end: _dt.date = CLOSED_MONTH) -> DataFrame:
+    """Accounts active in the closed month that the hierarchy lacks, since when, and with what amounts."""
+    archive, tree = tables(spark, root, "gl_account_archive", "account_tree")
+    return ac.unmapped_alert(archive, ac.hierarchy_edges(tree), period_end)
+
+
 def hierarchy_issues(spark: SparkSession, root: str) -> DataFrame:
     """Hierarchy rows with level gaps or missing separators."""
     (tree,) = tables(spark, root, "account_tree")

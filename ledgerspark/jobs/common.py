@@ -12,6 +12,8 @@ from ledgerspark.sources.tables import read_table
 AS_OF = _dt.date(2026, 10, 15)
 # Date at which open entries are placed in aging bands.
 BUCKET_DATE = _dt.date(2026, 9, 30)
+# Last month end before the as-of date: the newest closed month.
+CLOSED_MONTH = _dt.date(2026, 9, 30)
 # Month end used by the single-period reconciliation checks.
 CHECK_PERIOD = _dt.date(2026, 4, 30)
 # Company whose aging bands are the template for companies without any.

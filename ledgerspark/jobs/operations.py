@@ -24,6 +24,12 @@ def feedstock_weekly_totals(spark: SparkSession, root: str) -> DataFrame:
     return op.weekly_totals(feedstock_volumes(spark, root))
 
 
+def gas_yield_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly gas per ton of feedstock and flared share per site."""
+    (readings,) = tables(spark, root, "equipment_reading")
+    return op.gas_yield(readings)
+
+
 def weekly_scorecard(spark: SparkSession, root: str, as_of: _dt.date = AS_OF,
                      site: str = SCORECARD_SITE) -> DataFrame:
     """Weekly equipment scorecard of one site."""

@@ -1,10 +1,24 @@
-"""Join helpers: band (range) joins."""
+"""Join helpers: band (range) joins and optional lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def lookup(df: DataFrame, table: DataFrame, on: dict[str, str], value: str, out: str | None = None) -> DataFrame:
+    """Add ``value`` of ``table`` as ``out`` without losing or repeating a row of ``df``.
+
+    ``on`` maps columns of ``df`` to those of ``table``.  Of several matches the
+    lowest non-NULL value counts; without one, or with a NULL key, ``out`` is
+    NULL.  A lookup over two tables is one of a lookup's result.
+    """
+    keys = {f"__key_{i}": pair for i, pair in enumerate(on.items())}
+    one = table.groupBy(*[F.col(theirs).alias(k) for k, (_, theirs) in keys.items()]).agg(F.min(value).alias("__value"))
+    found = df.join(one, [F.col(ours) == F.col(k) for k, (ours, _) in keys.items()], "left")
+    return found.drop(*keys).withColumnRenamed("__value", out or value)
+
+
 def band_join(
     df: DataFrame,
     bands: DataFrame,

@@ -20,6 +20,13 @@ def split_rejects(df: DataFrame, checks: list[tuple[str, Column]]) -> tuple[Data
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+def without_prefixes(df: DataFrame, prefixes: dict[str, str]) -> DataFrame:
+    """Rows in which no named column starts with its prefix (case matters); a NULL starts with none."""
+    for column, prefix in prefixes.items():
+        df = df.where(F.col(column).isNull() | ~F.col(column).startswith(prefix))
+    return df
+
+
 def promote_header(cells: DataFrame, header_row: int, keys: list[str]) -> DataFrame:
     """Header cells of each sheet: ``(*keys, col_no, header)`` from zero-based row ``header_row``."""
     return cells.where(F.col("row_no") == header_row).select(*keys, "col_no", F.col("value").alias("header"))

@@ -7,12 +7,13 @@ then walked with joins, never with a graph library or a driver loop over rows.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.columns import code_before
+from ledgerspark.functions.columns import as_date, code_before
 from ledgerspark.operators.materialize import materialize
 from ledgerspark.sources.tables import SCHEMAS, require
 
@@ -71,6 +72,51 @@ def latest_balances(archive: DataFrame, account_type: str = "Posting") -> DataFr
                        F.col("__b.net_change").alias("net_change"), F.col("__b.balance").alias("balance"))
 
 
+def balance_history(archive: DataFrame, account_type: str = "Posting") -> DataFrame:
+    """The versions that each account's month-end balance went through in the daily archive.
+
+    Of a day's rows only the last one counts (latest archive date, then highest
+    id).  A version begins with the first day and wherever ``net_change`` or
+    ``balance`` differs from the day before, NULLs being equal, so a value that
+    returns later is a new version.  ``valid_to`` is the first day of the next
+    version, NULL for the last; ``balance_change`` is the difference from the
+    version before.  Days are reduced map-side, and a window holds one row for
+    each archive day of an account's month end.
+    """
+    require(archive, SCHEMAS["gl_account_archive"], "gl_account_archive")
+    key = ["company", "account", "period_end"]
+    last = F.max_by(F.struct("net_change", "balance"), F.struct("archive_date", "archive_id"))
+    days = (archive.where(F.col("account_type") == account_type)
+            .groupBy(*key, as_date("archive_date").alias("valid_from")).agg(last.alias("values")))
+    in_order = Window.partitionBy(*key).orderBy("valid_from")
+    # a first day has no values before it, which equal no struct
+    begins = ~F.col("values").eqNullSafe(F.lag("values").over(in_order))
+    versions = days.withColumn("begins", begins).where("begins")
+    return versions.select(
+        *key, F.row_number().over(in_order).alias("version"), "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+        F.col("values.net_change").alias("net_change"), F.col("values.balance").alias("balance"),
+        (F.col("values.balance") - F.lag("values.balance").over(in_order)).cast(MONEY).alias("balance_change"))
+
+
+def unmapped_alert(archive: DataFrame, edges: DataFrame, period_end: _dt.date) -> DataFrame:
+    """Accounts with activity at ``period_end`` that are no child code in the hierarchy.
+
+    ``first_active`` is the account's earliest month end in the whole archive,
+    ``is_new`` whether that is ``period_end``; the amounts are the latest
+    archived ones of a posting account, else NULL.
+    """
+    mapped = edges.select(F.col("child_code").alias("account")).where(F.col("account").isNotNull()).distinct()
+    at_end = F.col("period_end") == F.lit(period_end)
+    posted = at_end & (F.col("account_type") == "Posting")
+    latest = F.max(F.when(posted, F.struct("archive_date", "archive_id", "net_change", "balance")))
+    return (archive.groupBy("company", "account")
+            .agg(F.min("period_end").alias("first_active"), F.count_if(at_end).alias("active"), latest.alias("latest"))
+            .where("active > 0").join(mapped, "account", "left_anti")
+            .select("company", "account", "first_active", (F.col("first_active") == F.lit(period_end)).alias("is_new"),
+                    "latest.net_change", "latest.balance"))
+
+
 def hierarchy_issues(tree: DataFrame, levels: list[str] = LEVELS, sep: str = " - ") -> DataFrame:
     """Rows with a gap in the levels or a level without the code separator."""
     require(tree, levels, "account_tree")

@@ -129,6 +129,31 @@ def weekly_totals(volumes: DataFrame) -> DataFrame:
             .agg(F.sum("value").cast(MONEY).alias("value"), F.countDistinct("record_date").alias("days")))
 
 
+def gas_yield(readings: DataFrame) -> DataFrame:
+    """Gas per ton of feedstock received, and the share of it that was flared, per site and week (from Monday).
+
+    ``tons`` adds up the daily feedstock total in tons.  Gas groups are compared
+    without surrounding spaces.  A sum without any value is NULL; in
+    ``gas_total`` and ``flare_share`` one missing gas sum counts 0 beside the other.
+    """
+    volumes = feedstock_volumes(readings)
+    week = F.trunc("record_date", "week").alias("week_start")
+    none = F.lit(None).cast(MONEY)
+    tons = (volumes.where(F.col("metric") == FEEDSTOCK_TOTALS[0][0])
+            .select("site_name", week, F.col("value").alias("tons"), none.alias("chp"), none.alias("flare")))
+    group = F.trim("equipment_group")
+    gas = (_reading_days(readings.where(group.isin("Gas to CHP", "Gas to Flare")))
+           .select("site_name", week, none.alias("tons"), F.when(group == "Gas to CHP", F.col("unit_value")).alias("chp"),
+                   F.when(group == "Gas to Flare", F.col("unit_value")).alias("flare")))
+    weeks = tons.unionByName(gas).groupBy("site_name", "week_start").agg(
+        F.sum("tons").cast(MONEY).alias("tons"), F.sum("chp").cast(MONEY).alias("gas_to_chp"),
+        F.sum("flare").cast(MONEY).alias("gas_to_flare"))
+    total = F.coalesce(F.col("gas_to_chp") + F.col("gas_to_flare"), "gas_to_chp", "gas_to_flare").cast(MONEY)
+    return weeks.withColumn("gas_total", total).withColumns({
+        "gas_per_ton": safe_ratio("gas_total", "tons"),
+        "flare_share": safe_ratio(F.coalesce("gas_to_flare", F.lit(0)), F.col("gas_total"))})
+
+
 def daily_equipment_totals(readings: DataFrame) -> DataFrame:
     """Row count, total and range of readings per site, trimmed group, equipment and day."""
     r = _reading_days(readings)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import as_date, safe_ratio
+from ledgerspark.operators.joins import lookup
+from ledgerspark.operators.records import without_prefixes
 from ledgerspark.sources.tables import SCHEMAS, require
 
 # Ledger document types by code, as labelled on posted purchase invoices.
@@ -57,6 +59,41 @@ def invoice_detail(headers: DataFrame, lines: DataFrame, companies: DataFrame) -
         "account", "entity_code", "project_code", "line_description", "line_po_no", "line_po_line_no")
 
 
+# Employee claims and purchase credit memos, by the first letters of their numbers.
+EXCLUDED_PREFIXES = {"vendor_no": "EMP", "invoice_no": "PCM", "po_no": "PCM"}
+
+REGISTER_COLUMNS = [
+    "company", "company_name", "invoice_no", "document_type", "posting_date", "vendor_no", "vendor_name",
+    "vendor_invoice_no", "due_date", "po_no", "has_po", "header_description", "line_no", "quantity", "amount",
+    "account", "account_name", "entity_code", "legal_entity_name", "project_code", "site_name", "line_description",
+    "line_po_no", "line_po_line_no",
+]
+
+
+def invoice_register(detail: DataFrame, vendors: DataFrame, accounts: DataFrame, project_sites: DataFrame,
+                     project_entities: DataFrame, entities: DataFrame, excluded: dict[str, str] = EXCLUDED_PREFIXES
+                     ) -> DataFrame:
+    """Purchase invoice lines of :func:`invoice_detail` with the names behind their codes.
+
+    ``vendors`` (company, vendor_no, vendor_name) and ``accounts`` (company,
+    account, account_name) belong to a company; ``project_sites`` (project_code,
+    site_name) gives a project's site, and ``project_entities`` (project_code,
+    entity_id) with ``entities`` (entity_id, legal_entity_name) the legal entity
+    that owns it.  Every lookup is optional: no match leaves the name NULL, and
+    no line is lost or repeated.  Lines whose column in ``excluded`` starts with
+    the text given there are left out.  ``has_po`` tells whether the header's
+    purchase-order number holds more than white space.
+    """
+    owners = lookup(project_entities, entities, {"entity_id": "entity_id"}, "legal_entity_name")
+    lines = without_prefixes(detail, excluded).drop("vendor_name")
+    lines = lookup(lines, vendors, {"company": "company", "vendor_no": "vendor_no"}, "vendor_name")
+    lines = lookup(lines, accounts, {"company": "company", "account": "account"}, "account_name")
+    lines = lookup(lines, project_sites, {"project_code": "project_code"}, "site_name")
+    lines = lookup(lines, owners, {"project_code": "project_code"}, "legal_entity_name")
+    has_po = F.coalesce(F.col("po_no").rlike(r"\S"), F.lit(False))
+    return lines.withColumn("has_po", has_po).select(*REGISTER_COLUMNS)
+
+
 def po_coverage(detail: DataFrame) -> DataFrame:
     """Share of invoices and of spend carrying a purchase-order number, per company and month.
 

@@ -1,4 +1,9 @@
-"""Hierarchy edges and ancestors on a small tree built here, cycle included."""
+"""Hierarchy edges and ancestors on a small tree, cycle included, and the versions of an archived balance."""
+
+import datetime as dt
+from decimal import Decimal
+
+from ledgers import table
 
 from ledgerspark.plans import accounts as ac
 
@@ -37,3 +42,31 @@ def test_hierarchy_issues(spark):
             ("R - Root", None, "C", None, None, None, None), ("R - Root", "A - a", None, None, None, None, None)]
     got = sorted((r.level_2 or "", r.issue) for r in ac.hierarchy_issues(_tree(spark, rows)).collect())
     assert got == [("", "no_separator"), ("B - b", "gap"), ("C", "gap,no_separator")]
+
+
+def _archived(no, at, change, balance, end=dt.date(2026, 1, 31), kind="Posting"):
+    return {"archive_id": no, "archive_date": dt.datetime.fromisoformat(at), "company": "A", "account": "100", "account_type": kind,
+            "period_end": end, "net_change": Decimal(change), "balance": None if balance is None else Decimal(balance)}
+
+
+def test_a_balance_that_returns_is_a_new_version(spark):
+    rows = [_archived(1, "2026-02-01", 5, 10), _archived(2, "2026-02-02", 5, 10), _archived(3, "2026-02-03T08:00", 5, 99),
+            _archived(5, "2026-02-03T09:00", 5, 12), _archived(4, "2026-02-03T09:00", 5, 98), _archived(6, "2026-02-05", 5, 10),
+            _archived(7, "2026-02-06", 5, None), _archived(8, "2026-02-07", 5, None), _archived(9, "2026-02-08", 6, 1),
+            _archived(10, "2026-02-01", 0, 3, end=None), _archived(11, "2026-02-09", 0, 0, kind="Total")]
+    found = ac.balance_history(table(spark, "gl_account_archive", [*rows, rows[0]])).collect()
+    day = {None: None} | {n: dt.date(2026, 2, n) for n in range(1, 10)}
+    assert sorted(tuple(r)[3:] for r in found if r.period_end) == [
+        (1, day[1], day[3], 5, 10, None), (2, day[3], day[5], 5, 12, 2), (3, day[5], day[7 - 1], 5, 10, -2),
+        (4, day[6], day[8], 5, None, None), (5, day[8], None, 6, 1, None)]
+    assert [tuple(r)[3:] for r in found if not r.period_end] == [(1, day[1], None, 0, 3, None)]
+
+
+def test_alert_lists_active_accounts_that_the_hierarchy_lacks(spark):
+    rows = [_archived(1, "2026-02-01", 5, 10), _archived(2, "2026-02-02", 6, 11), _archived(3, "2026-02-03", 7, 12, kind="Total"),
+            _archived(4, "2026-01-02", 1, 1, end=dt.date(2025, 12, 15)), _archived(5, "2026-02-02", 0, 0) | {"account": "A1"},
+            _archived(6, "2026-02-02", 0, 0, end=dt.date(2026, 1, 30)) | {"account": "200"},
+            _archived(7, "2026-02-02", 3, None, kind="Heading") | {"account": "300"}]
+    edges = ac.hierarchy_edges(_tree(spark, [("R - Root", "A1 - Cash", None, None, None, None, None)]))
+    found = ac.unmapped_alert(table(spark, "gl_account_archive", rows), edges, dt.date(2026, 1, 31)).collect()
+    assert sorted(tuple(r)[1:] for r in found) == [("100", dt.date(2025, 12, 15), False, 6, 11), ("300", dt.date(2026, 1, 31), True, None, None)]
