@@ -5,7 +5,6 @@ from ledgerspark.functions.columns import (
     as_date,
     code_before,
     company_key,
-    is_sentinel,
     month_index,
     safe_ratio,
 )
@@ -15,7 +14,6 @@ __all__ = [
     "as_date",
     "code_before",
     "company_key",
-    "is_sentinel",
     "month_index",
     "safe_ratio",
 ]

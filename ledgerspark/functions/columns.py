@@ -7,6 +7,7 @@ code generation.
 from __future__ import annotations
 
 import datetime as _dt
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,16 +25,16 @@ def as_date(c: Column | str) -> Column:
     return F.to_date(_col(c))
 
 
-def is_sentinel(c: Column | str) -> Column:
-    """True where a date column holds the "not set" marker; NULL stays NULL."""
-    return as_date(c) == F.lit(SENTINEL_DATE)
-
-
 def company_key(c: Column | str) -> Column:
     """Unify the two spellings of a company code ('11_01-X' and '11.01-X')."""
     return F.replace(_col(c), F.lit("_"), F.lit("."))
 
 
+def company_spellings(company: str) -> list[str]:
+    """Every way to write a company code that :func:`company_key` unifies to ``company``; a filter on them reaches the scan."""
+    return ["".join(letters) for letters in product(*("._" if c == "." else c for c in company))]
+
+
 def safe_ratio(a: Column | str, b: Column | str) -> Column:
     """a / b as a double; 0 for a zero divisor, NULL when either side is NULL."""
     a, b = _col(a), _col(b)

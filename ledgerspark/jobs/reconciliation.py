@@ -2,8 +2,8 @@
 
 ``new`` is the snapshot aging and ``old`` the legacy aging, both computed
 from the ledger tables for the same as-of date.  Checks that need no
-surrogate key use the unkeyed rows, and single-month checks expand only the
-months from the checked one on.
+surrogate key use the unkeyed rows, single-month checks expand only the
+checked month, and drill-downs age only their company's ledger.
 """
 
 from __future__ import annotations
@@ -11,8 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerspark.functions.columns import company_spellings
 from ledgerspark.jobs.common import AS_OF, CHECK_PERIOD, aging_inputs, tables
+from ledgerspark.operators.materialize import materialize
 from ledgerspark.plans import receivables as rc
 from ledgerspark.plans import reconciliation as rec
 
@@ -22,8 +25,11 @@ DRILL_CUSTOMER = "C000-000001"
 
 
 def _sides(spark: SparkSession, root: str, as_of: _dt.date, keyed: bool = False,
-           start: _dt.date = rc.DEFAULT_START) -> tuple[DataFrame, DataFrame]:
-    inputs = aging_inputs(spark, root)
+           only: _dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+    """The new and the legacy aging, keyed or not; with ``only``, at least that month end's rows."""
+    inputs, start = aging_inputs(spark, root), rc.DEFAULT_START
+    if only is not None:
+        start, as_of = only.replace(day=1), min(as_of, only + _dt.timedelta(days=1))
     if keyed:
         return (rc.aging_snapshot(*inputs, as_of=as_of, start=start),
                 rc.legacy_aging(*inputs, as_of=as_of, start=start))
@@ -31,6 +37,15 @@ def _sides(spark: SparkSession, root: str, as_of: _dt.date, keyed: bool = False,
             rc.legacy_rows(*inputs, as_of=as_of, start=start))
 
 
+def _company_sides(spark: SparkSession, root: str, as_of: _dt.date, company: str) -> tuple[DataFrame, DataFrame]:
+    """The new and the legacy aging of one company, whose ledger rows may use either spelling."""
+    detail, entries, setup, invoices, buckets = aging_inputs(spark, root)
+    inputs = [df.where(F.col("company").isin(company_spellings(company))) for df in (detail, entries)]
+    inputs += [setup, invoices, buckets]
+    # read twice: for the document that is followed, and for its rows
+    return materialize(rc.aging_rows(*inputs, as_of=as_of)), rc.legacy_rows(*inputs, as_of=as_of)
+
+
 def period_coverage(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Month ends of the new and the legacy aging side by side."""
     return rec.period_coverage(*_sides(spark, root, as_of))
@@ -50,7 +65,7 @@ def reconcile_by_document(spark: SparkSession, root: str, as_of: _dt.date = AS_O
 def reconcile_by_customer(spark: SparkSession, root: str, as_of: _dt.date = AS_OF,
                           period: _dt.date = CHECK_PERIOD) -> DataFrame:
     """Customers present on one side only at one month end."""
-    new, old = _sides(spark, root, as_of, start=period.replace(day=1))
+    new, old = _sides(spark, root, as_of, only=period)
     return rec.reconcile_by_customer(new, old, period)
 
 
@@ -62,7 +77,7 @@ def unmatched_rows(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> D
 def unmatched_entries(spark: SparkSession, root: str, as_of: _dt.date = AS_OF,
                       period: _dt.date = CHECK_PERIOD) -> DataFrame:
     """Entries in one result but not the other at one month end."""
-    new, old = _sides(spark, root, as_of, start=period.replace(day=1))
+    new, old = _sides(spark, root, as_of, only=period)
     return rec.unmatched_entries(new, old, period)
 
 
@@ -82,14 +97,14 @@ def reconcile_with_tolerance(spark: SparkSession, root: str, as_of: _dt.date = A
 
 def document_drilldown(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Rows of one document from both agings, tagged by side."""
-    new, old = _sides(spark, root, as_of)
+    new, old = _company_sides(spark, root, as_of, DRILL_COMPANY)
     doc = rec.first_document(new, DRILL_COMPANY, DRILL_CUSTOMER)
     return rec.document_drilldown(new, old, DRILL_COMPANY, doc)
 
 
 def bucket_probe(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """One document's rows from both agings with half-open due bands."""
-    new, old = _sides(spark, root, as_of)
+    new, old = _company_sides(spark, root, as_of, DRILL_COMPANY)
     (buckets,) = tables(spark, root, "aging_bucket")
     doc = rec.first_document(new, DRILL_COMPANY, DRILL_CUSTOMER)
     return rec.bucket_probe(new, old, buckets, DRILL_COMPANY, doc)

@@ -58,34 +58,6 @@ def sequence_key(
     return res.drop("__offset", "__block")
 
 
-def running_total(
-    df: DataFrame,
-    partition_by: list[str | Column],
-    order_by: list[str | Column],
-    values: dict[str, str],
-    frame: str = "rows",
-) -> DataFrame:
-    """Cumulative sums of ``values`` (source -> output name) within partitions.
-
-    ``frame='rows'`` sums row by row; ``frame='range'`` lets rows tied on the
-    order keys share one value.
-    """
-    w = Window.partitionBy(*partition_by).orderBy(*[_asc(c) for c in order_by])
-    if frame == "rows":
-        w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    else:
-        w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    for src, dst in values.items():
-        df = df.withColumn(dst, F.sum(F.col(src)).over(w))
-    return df
-
-
-def first_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
-    """Keep the first row of each key group in ``order_by`` order."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-
-
 def window_sums(value: Column, day: Column, windows: dict[str, tuple]) -> list[Column]:
     """One conditional sum per named inclusive day window, for a single aggregate pass.
 

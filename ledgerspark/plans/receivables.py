@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import SENTINEL_DATE, as_date, company_key
 from ledgerspark.operators.joins import band_join, disjoint_bands
+from ledgerspark.operators.materialize import materialize
 from ledgerspark.operators.periods import expand_month_ends
 from ledgerspark.operators.windows import sequence_key, skew_safe_running_sums
 from ledgerspark.sources.tables import SCHEMAS, require
@@ -671,7 +672,8 @@ def matched_aging(detail: DataFrame, entries: DataFrame, buckets: DataFrame, as_
     h = _entry_dates(entries).select("h_company", "h_entry_no", "h_customer_no", "h_document_no", "h_currency",
                                      "h_posting_date", "h_due_date", "h_document_date", "h_closed_at")
     d = _detail_dates(detail, "detail_no")
-    j = _join_headers(d, h).select(
+    # read three times: for running balances, invoices and payments
+    j = materialize(_join_headers(d, h).select(
         "company", "entry_no", "entry_type", "detail_no",
         F.coalesce("customer_no", "h_customer_no").alias("customer_no"),
         F.coalesce("document_no", "h_document_no").alias("document_no"),
@@ -679,7 +681,7 @@ def matched_aging(detail: DataFrame, entries: DataFrame, buckets: DataFrame, as_
         F.coalesce("posting_date", "h_posting_date").alias("posting_date"),
         F.col("h_document_date").alias("document_date"),
         F.coalesce("initial_due_date", "h_due_date").alias("due_date"),
-        F.col("h_closed_at").alias("closed_at"), "amount", "amount_lcy", "debit", "debit_lcy")
+        F.col("h_closed_at").alias("closed_at"), "amount", "amount_lcy", "debit", "debit_lcy"))
     # Entries whose customer running balance is non-zero on at least one movement.
     running = customer_running_total(j, normalise=False)
     live = (running.where(F.col("running_balance") != 0)
