@@ -69,3 +69,10 @@ def account_rollup(spark: SparkSession, root: str) -> DataFrame:
     archive, tree = tables(spark, root, "gl_account_archive", "account_tree")
     edges = ac.hierarchy_edges(tree)
     return ac.rollup(ac.latest_balances(archive), edges, ac.ancestors(edges))
+
+
+def income_statement(spark: SparkSession, root: str, last_month: _dt.date = CLOSED_MONTH) -> DataFrame:
+    """Monthly income statement per company along the hierarchy, with the year before."""
+    archive, tree = tables(spark, root, "gl_account_archive", "account_tree")
+    edges = ac.hierarchy_edges(tree)
+    return ac.income_statement(ac.latest_balances(archive), edges, ac.ancestors(edges), last_month)

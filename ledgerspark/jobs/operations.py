@@ -49,6 +49,11 @@ def daily_equipment_totals(spark: SparkSession, root: str) -> DataFrame:
     return op.daily_equipment_totals(readings)
 
 
+def daily_readings_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Daily values per meter without holes, filled-in days marked."""
+    return op.filled_days(daily_equipment_totals(spark, root))
+
+
 def observed_reading_days(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Distinct reading days in the scorecard windows."""
     (readings,) = tables(spark, root, "equipment_reading")

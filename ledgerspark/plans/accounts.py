@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import as_date, code_before
@@ -158,15 +158,50 @@ def ancestors(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found).select("code", "ancestor_code", F.col("distance").cast("int"))
 
 
-def rollup(balances: DataFrame, edges: DataFrame, closure: DataFrame) -> DataFrame:
-    """Each hierarchy node's totals over the accounts beneath it (itself included)."""
+def node_accounts(edges: DataFrame, closure: DataFrame) -> DataFrame:
+    """``code, node_code``: the codes that each hierarchy node covers, itself included."""
     nodes = (edges.select(F.col("child_code").alias("code"))
              .unionByName(edges.select(F.col("parent_code").alias("code")))
              .where(F.col("code").isNotNull()).distinct())
-    cover = (closure.select("code", F.col("ancestor_code").alias("node_code"))
-             .unionByName(nodes.select("code", F.col("code").alias("node_code"))).distinct())
-    j = balances.join(cover, F.col("account") == F.col("code"))
+    return (closure.select("code", F.col("ancestor_code").alias("node_code"))
+            .unionByName(nodes.select("code", F.col("code").alias("node_code"))).distinct())
+
+
+def rollup(balances: DataFrame, edges: DataFrame, closure: DataFrame) -> DataFrame:
+    """Each hierarchy node's totals over the accounts beneath it (itself included)."""
+    j = balances.join(node_accounts(edges, closure), F.col("account") == F.col("code"))
     return (j.groupBy("company", "period_end", "node_code")
             .agg(F.countDistinct("account").alias("accounts"),
                  F.sum("balance").cast(MONEY).alias("balance"),
                  F.sum("net_change").cast(MONEY).alias("net_change")))
+
+
+def income_statement(balances: DataFrame, edges: DataFrame, closure: DataFrame, last_month: _dt.date) -> DataFrame:
+    """Monthly activity of income-statement accounts per company and hierarchy node, with the year to date and the year before.
+
+    ``balances`` are the rows of :func:`latest_balances`.  Accounts that no node
+    covers share one line without a node.  A line has a row for every month up
+    to ``last_month`` with activity in the year so far or in the same months of
+    the year before; sums without activity are 0.  Each month's activity is
+    dealt out to the months that it counts in, so nothing is joined to a calendar.
+    """
+    names = edges.select(F.inline(F.array(*[
+        F.struct(F.col(f"{end}_code").alias("node_code"), F.col(f"{end}_name").alias("node_name")) for end in ("parent", "child")])))
+    names = names.where("node_code is not null").groupBy("node_code").agg(F.min("node_name").alias("node_name"))
+    months = (balances.where((F.col("statement") == "Income Statement") & F.col("period_end").isNotNull())
+              .join(node_accounts(edges, closure), F.col("account") == F.col("code"), "left")
+              .groupBy("company", "node_code", F.last_day("period_end").alias("active")).agg(F.sum("net_change").alias("amount")))
+    # month 0 is the activity's own, 12 the same one a year later; each counts up to December
+    left = 12 - F.month("active")
+    later = F.explode(F.concat(F.sequence(F.lit(0), left), F.sequence(F.lit(12), left + 12)))
+    rows = months.select("*", later.alias("later")).withColumn("period_end", F.last_day(F.add_months("active", F.col("later"))))
+    zero = F.lit(0).cast(MONEY)
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("amount"))), zero).cast(MONEY)
+
+    lines = rows.where(F.col("period_end") <= F.lit(last_month)).groupBy("company", "period_end", "node_code").agg(
+        total(F.col("later") == 0).alias("month_amount"), total(F.col("later") < 12).alias("ytd_amount"),
+        total(F.col("later") == 12).alias("prior_month"), total(F.col("later") >= 12).alias("prior_ytd"))
+    return lines.join(names, "node_code", "left").select(
+        "company", "period_end", "node_code", "node_name", "month_amount", "ytd_amount", "prior_month", "prior_ytd")

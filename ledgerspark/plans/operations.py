@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.columns import as_date, safe_ratio
@@ -164,6 +164,28 @@ def daily_equipment_totals(readings: DataFrame) -> DataFrame:
                  F.max("unit_value").cast(MONEY).alias("value_max")))
 
 
+def filled_days(totals: DataFrame) -> DataFrame:
+    """Every calendar day of each meter from its first to its last value, missing ones on a straight line between neighbours.
+
+    ``totals`` are the rows of :func:`daily_equipment_totals`; a meter is a site,
+    group and equipment.  ``gap_days`` is 0 on a day with a value, else the
+    length of the run of missing days around it.  Each value generates the days
+    up to the next one, so nothing is joined to a calendar.
+    """
+    meter = ["site_name", "equipment_group", "equipment_code"]
+    following = Window.partitionBy(*meter).orderBy("record_date")
+    days = (totals.where("equipment_code is not null and value_total is not null")
+            .select(*meter, "record_date", F.col("value_total").cast("double").alias("value"))
+            .withColumns({"step": F.datediff(F.lead("record_date").over(following), "record_date"),
+                          "rise": F.lead("value").over(following) - F.col("value")}))
+    rows = days.withColumn("later", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("step") - 1, F.lit(0)))))
+    between = F.col("later") > 0
+    return rows.select(
+        *meter, F.date_add("record_date", F.col("later")).alias("record_date"),
+        F.when(between, F.col("value") + F.col("rise") * F.col("later") / F.col("step")).otherwise(F.col("value")).alias("value"),
+        F.when(between, F.col("step") - 1).otherwise(0).alias("gap_days"))
+
+
 def late_readings(readings: DataFrame, grace_days: int = 2) -> DataFrame:
     """Per site and day: readings loaded on or after midnight ``grace_days`` after the day."""
     r = _reading_days(readings)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.records import tag_reason
+
 MONEY = "decimal(18,2)"
 
 
@@ -20,22 +22,47 @@ def plain_amount(text: Column) -> Column:
     return F.when(inner.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), inner.try_cast(MONEY))
 
 
+def sheet_records(clean: DataFrame) -> DataFrame:
+    """One row per cell under a dated header: ``file, row_no, account, level, split_label, period_end, value, amount``.
+
+    The labels are those of the cell's row, without surrounding spaces and NULL
+    where the sheet lacks the column; ``amount`` is NULL for a cell without a number.
+    """
+    month, header = header_month(F.col("header")), F.col("header")
+    labels = [F.trim(F.min(F.when(header == name, F.col("value")))).alias(out)
+              for name, out in (("Account", "account"), ("Level", "level"), ("Split Label", "split_label"))]
+    # a row holds one cell for each column of its sheet
+    cells = F.collect_list(F.when(month.isNotNull(), F.struct(month.alias("period_end"), "value")))
+    return (clean.groupBy("file", "row_no").agg(*labels, cells.alias("cells"))
+            .select("file", "row_no", "account", "level", "split_label", F.inline("cells"))
+            .withColumn("amount", plain_amount(F.col("value"))))
+
+
 def planned_amounts(clean: DataFrame) -> DataFrame:
     """``account, period_end, planned`` over the dated columns of all cleaned sheets.
 
     Cells that hold no number are skipped; an account that is repeated, in one
     file or several, adds up.
     """
-    month = header_month(F.col("header"))
-    rows = clean.groupBy("file", "row_no").agg(
-        F.trim(F.min(F.when(F.col("header") == "Account", F.col("value")))).alias("account"),
-        # the columns of one sheet
-        F.collect_list(F.when(month.isNotNull(), F.struct(month.alias("period_end"), plain_amount(F.col("value")).alias("amount"))))
-        .alias("cells"))
-    return (rows.select("account", F.inline("cells")).where("amount is not null")
+    return (sheet_records(clean).where("amount is not null")
             .groupBy("account", "period_end").agg(F.sum("amount").cast(MONEY).alias("planned")))
 
 
+def check_records(clean: DataFrame, edges: DataFrame) -> DataFrame:
+    """The records of :func:`sheet_records` that hold a value, with the ``reason`` to refuse one, NULL if there is none.
+
+    In this order: 'bad_amount' (no number), 'unknown_account' (no child code in
+    the hierarchy's ``edges``) and 'repeated' (another record of the file has the
+    same labels and month; all of them are marked).
+    """
+    records = sheet_records(clean).where(F.trim("value") != "")
+    known = edges.select(F.col("child_code").alias("known")).where("known is not null").distinct()
+    alike = F.count(F.lit(1)).over(Window.partitionBy("file", "account", "level", "split_label", "period_end"))
+    checked = records.withColumn("alike", alike).join(known, F.col("account") == F.col("known"), "left")
+    return tag_reason(checked, [("bad_amount", F.col("amount").isNull()), ("unknown_account", F.col("known").isNull()),
+                                ("repeated", F.col("alike") > 1)]).drop("known", "alike")
+
+
 def plan_against_actual(clean: DataFrame, balances: DataFrame) -> DataFrame:
     """Planned amounts and ledger activity per account and month, for the months with any plan.
 

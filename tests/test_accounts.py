@@ -70,3 +70,21 @@ def test_alert_lists_active_accounts_that_the_hierarchy_lacks(spark):
     edges = ac.hierarchy_edges(_tree(spark, [("R - Root", "A1 - Cash", None, None, None, None, None)]))
     found = ac.unmapped_alert(table(spark, "gl_account_archive", rows), edges, dt.date(2026, 1, 31)).collect()
     assert sorted(tuple(r)[1:] for r in found) == [("100", dt.date(2025, 12, 15), False, 6, 11), ("300", dt.date(2026, 1, 31), True, None, None)]
+
+
+def test_income_statement_counts_each_month_in_its_year_and_the_next(spark):
+    def row(account, end, change, statement="Income Statement"):
+        return "A", account, end, statement, None, Decimal(change), None
+
+    balances = spark.createDataFrame(
+        [row("A1", dt.date(2025, 11, 30), 5), row("A1", dt.date(2025, 12, 15), 7), row("X", dt.date(2025, 12, 31), 1),
+         row("A1", dt.date(2026, 2, 28), 9), row("A1", None, 9), row("A1", dt.date(2025, 12, 31), 9, "Balance Sheet")],
+        "company string, account string, period_end date, statement string, archive_date timestamp_ntz, net_change decimal(18,2), balance decimal(18,2)")
+    edges = ac.hierarchy_edges(_tree(spark, [("R - Root", "A1 - Sales", None, None, None, None, None)]))
+    found = ac.income_statement(balances, edges, ac.ancestors(edges), dt.date(2026, 12, 31)).collect()
+    lines = {(r.node_code, r.node_name, r.period_end.year % 100, r.period_end.month): tuple(map(int, r[4:])) for r in found}
+    for node in (("A1", "A1 - Sales"), ("R", "R - Root")):
+        want = {(25, 11): (5, 5, 0, 0), (25, 12): (7, 12, 0, 0), (26, 11): (0, 9, 5, 5), (26, 12): (0, 9, 7, 12), (26, 2): (9, 9, 0, 0)}
+        want |= {(26, m): (0, 9, 0, 0) for m in range(3, 11)}
+        assert {k[2:]: v for k, v in lines.items() if k[:2] == node} == want
+    assert {k[2:]: v for k, v in lines.items() if k[0] is None} == {(25, 12): (1, 1, 0, 0), (26, 12): (0, 0, 1, 1)}

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerspark.jobs.planning import planning_upload
 from ledgerspark.plans import planning as pl
 
 
@@ -30,3 +31,23 @@ def test_plan_against_actual(spark):
     found = pl.plan_against_actual(clean, actual.withColumn("net_change", F.col("net_change").cast("decimal(18,2)"))).collect()
     assert sorted((r.account, r.period_end.month, *(None if x is None else float(x) for x in r[2:])) for r in found) == [
         ("100", 1, 12.5, 9.0, -3.5), ("200", 2, 1.0, None, -1.0), ("300", 2, None, 6.0, 6.0)]
+
+
+def test_refused_records_name_the_first_reason(spark):
+    jan, late_jan = "2026-01-01 00:00:00", "2026-01-31 00:00:00"
+    rows = [("a", 5, {"Account": "A1", "Level": " x ", jan: "1", late_jan: "?", "Comments": "c"}), ("a", 6, {"Account": "A1", jan: "2"}),
+            ("a", 7, {"Account": "A9", jan: " 3"}), ("a", 8, {"Account": "A1", jan: "  "}), ("b", 5, {"Account": "A1", jan: "4"})]
+    clean = spark.createDataFrame([(f, "RU", n, h, v) for f, n, cells in rows for h, v in cells.items()],
+                                  "file string, sheet string, row_no int, header string, value string")
+    edges = spark.createDataFrame([("A1",), (None,)], "child_code string")
+    found = pl.check_records(clean, edges).select("file", "row_no", "value", "reason").collect()
+    assert sorted((tuple(r) for r in found), key=str) == [
+        ("a", 5, "1", "repeated"), ("a", 5, "?", "bad_amount"), ("a", 6, "2", None), ("a", 7, " 3", "unknown_account"), ("b", 5, "4", None)]
+
+
+def test_every_record_lands_in_one_of_two_tables(spark, sf001, scratch_dir):
+    out = f"{scratch_dir}/upload"
+    every = planning_upload(spark, sf001, out)
+    ready, refused = spark.read.parquet(f"{out}/ready"), spark.read.parquet(f"{out}/refused")
+    assert ready.count() == every.where("reason is null").count() > 0
+    assert refused.count() == every.where("reason is not null").count() > 0
