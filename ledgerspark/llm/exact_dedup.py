@@ -1,72 +1,96 @@
 """Exact duplicates by an extendible-hash index kept as Parquet files in the shared folder.
 
-Every text is keyed by its 64-bit hash.  Equal texts are first collapsed by
-comparing their bytes (map-side, so a group of copies never travels as a
-whole), which leaves one index entry per different text.  The directory
-starts small and doubles until no slot holds more entries than a bucket may;
-slots whose neighbours fit one bucket together share it.  Range-partitioned
-owner tasks then write the buckets in key order and number the entries that
-share a key (a collision chain).  Documents find their entry by key and
-digest.
+Every text is keyed by its 64-bit hash.  A directory over the leading bits of
+the keys starts small and doubles until no slot holds more keys than a bucket
+may; slots whose neighbours fit one bucket together share it, so a bucket is a
+range of keys.  Its owner task sorts the texts that share a key into a chain
+and compares the bytes of neighbours: equal ones are one entry of the index,
+different ones (a collision) follow each other.  Documents find their entry
+through the directory, by key and digest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.materialize import materialize
 
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select("doc_id", text.alias("text")).withColumn("key", F.xxhash64("text"))
+#: The directory has at most twice as many slots, so every task can hold it.
+BUCKETS = 1 << 19
+#: Copies of one text that reach its owner task, at most; the others are counted before.
+DRAFTS = 16
 
 
-def _slot(depth: int):
+def _slot(depth: int) -> Column:
     return F.shiftrightunsigned("key", 64 - depth)
 
 
-def directory(entries: DataFrame, bucket_rows: int) -> tuple[DataFrame, int]:
-    """Slots of the directory with the depth of the bucket each belongs to, and the directory's own depth.
+def directory(keys: DataFrame, bucket_rows: int) -> tuple[DataFrame, int]:
+    """``slot, bucket, bucket_depth`` for every slot in use, and the directory's own depth.
 
-    The directory doubles until its fullest slot holds at most ``bucket_rows``
-    entries.  Entries that share all 63 leading hash bits stay in one bucket.
+    ``keys`` are the different keys.  The directory doubles until its fullest
+    slot holds at most ``bucket_rows`` of them, or more where there are over
+    ``BUCKETS`` times as many.  A bucket is named by the leading ``bucket_depth``
+    bits of its keys.
     """
-    depth = 1
+    bucket_rows, depth = max(bucket_rows, keys.count() // BUCKETS), 1
     while depth < 63:
-        fullest = entries.groupBy(_slot(depth).alias("slot")).count().agg(F.max("count")).first()[0] or 0
+        fullest = keys.groupBy(_slot(depth).alias("slot")).count().agg(F.max("count")).first()[0] or 0
         if fullest <= bucket_rows:
             break
         depth = min(63, depth + max(1, (fullest // bucket_rows).bit_length() - 1))
-    slots = entries.groupBy(_slot(depth).alias("slot")).count()
+    slots = keys.groupBy(_slot(depth).alias("slot")).count()
     prefixes = slots.select(
         "slot", "count", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("bucket_depth")
-    ).withColumn("prefix", F.expr(f"shiftright(slot, {depth} - bucket_depth)"))
-    fitting = (prefixes.groupBy("bucket_depth", "prefix").agg(F.sum("count").alias("held"))
+    ).withColumn("bucket", F.expr(f"shiftright(slot, {depth} - bucket_depth)"))
+    fitting = (prefixes.groupBy("bucket_depth", "bucket").agg(F.sum("count").alias("held"))
                .where((F.col("held") <= bucket_rows) | (F.col("bucket_depth") == depth)))
-    return (prefixes.join(fitting, ["bucket_depth", "prefix"])
-            .groupBy("slot").agg(F.min("bucket_depth").alias("bucket_depth"))), depth
+    widest = (prefixes.join(fitting, ["bucket_depth", "bucket"])
+              .groupBy("slot").agg(F.min(F.struct("bucket_depth", "bucket")).alias("b")))
+    return materialize(widest.select("slot", "b.bucket", "b.bucket_depth")), depth
 
 
-def build_index(docs: DataFrame, bucket_rows: int = 1 << 16) -> DataFrame:
-    """One row per different text: key, position in the key's chain, digest, row that stays, copies, bucket.
+class Index:
+    """The index of a corpus: its directory, and the ``entries`` of all buckets.
 
-    ``bucket_rows`` is the number of entries a bucket may hold before it is split.
+    An entry is a different text: ``bucket, bucket_depth, key, chain_position,
+    text_sha256, keep_id`` (its largest document) and ``group_size``.
     """
-    entries = materialize(
-        _keyed(docs).groupBy("key", "text")
-        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    slots, depth = directory(entries, bucket_rows)
-    owned = (entries.withColumn("slot", _slot(depth)).join(slots, "slot")
-             .withColumn("bucket", F.expr(f"shiftright(slot, {depth} - bucket_depth)")).drop("slot")
-             .repartitionByRange("key"))
-    chain = Window.partitionBy("key").orderBy("text_sha256")
-    return materialize(owned.withColumn("chain_position", F.row_number().over(chain)))
-
-
-def exact_duplicates(docs: DataFrame, bucket_rows: int = 1 << 16) -> DataFrame:
+
+    def __init__(self, docs: DataFrame, bucket_rows: int, hashed: Callable[[str], Column]):
+        self.hashed = hashed
+        rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", hashed("text"))
+        self.slots, self.depth = directory(materialize(rows.select("key").distinct()), bucket_rows)
+        # copies are counted where they are read; a few drafts of each text are left for its owner to compare
+        drafts = (rows.withColumn("draft", F.spark_partition_id() % DRAFTS).groupBy("key", "text", "draft")
+                  .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+        chain = Window.partitionBy("bucket", "bucket_depth", "key").orderBy("text")
+        differs = F.coalesce(F.col("text") != F.lag("text").over(chain), F.lit(True)).cast("int")
+        owned = (self.find_bucket(drafts).repartition("bucket", "bucket_depth")
+                 .withColumn("differs", differs).withColumn("chain_position", F.sum("differs").over(chain)))
+        self.entries = materialize(
+            owned.select("*", F.sha2("text", 256).alias("text_sha256"))
+            .groupBy("bucket", "bucket_depth", "key", "chain_position")
+            .agg(F.first("text_sha256").alias("text_sha256"), F.max("keep_id").alias("keep_id"),
+                 F.sum("group_size").alias("group_size")))
+
+    def find_bucket(self, rows: DataFrame) -> DataFrame:
+        """The rows with the bucket that the directory names for their ``key``."""
+        return rows.withColumn("slot", _slot(self.depth)).join(F.broadcast(self.slots), "slot").drop("slot")
+
+    def look_up(self, docs: DataFrame) -> DataFrame:
+        """``doc_id, text_sha256, keep_id, group_size`` of every document of the corpus."""
+        text = F.coalesce("text", F.lit(""))
+        rows = docs.select("doc_id", self.hashed(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
+        entries = self.entries.drop("chain_position")
+        return self.find_bucket(rows).join(entries, ["bucket", "bucket_depth", "key", "text_sha256"]).select(
+            "doc_id", "text_sha256", "keep_id", "group_size")
+
+
+def exact_duplicates(docs: DataFrame, bucket_rows: int = 1 << 10, hashed: Callable[[str], Column] = F.xxhash64) -> DataFrame:
     """The group of equal texts each document belongs to.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` with one row per
@@ -74,14 +98,14 @@ def exact_duplicates(docs: DataFrame, bucket_rows: int = 1 << 16) -> DataFrame:
     empty one.  Rows repeated with the same id and text carry the same answer.
     A row without ``doc_id`` counts in its group and is kept only if no row of
     the group has an id.  No rows give no rows; other columns are ignored.
+    ``bucket_rows`` is the number of keys a bucket may hold before it is split,
+    ``hashed`` gives a text's 64-bit key.
     """
-    index = build_index(docs, bucket_rows).select("key", "text_sha256", "keep_id", "group_size")
-    rows = _keyed(docs).select("doc_id", "key", F.sha2("text", 256).alias("text_sha256"))
-    return rows.join(index, ["key", "text_sha256"]).select(
+    return Index(docs, bucket_rows, hashed).look_up(docs).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
-def drop_exact_duplicates(docs: DataFrame, bucket_rows: int = 1 << 16) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, bucket_rows: int = 1 << 10) -> DataFrame:
     """``docs`` with one row for each different text; rows without an id stay as they are."""
     kept = exact_duplicates(docs, bucket_rows).where("kept").select("doc_id", "text_sha256")
     rows = docs.where(F.col("doc_id").isNotNull()).select(
