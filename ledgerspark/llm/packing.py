@@ -13,8 +13,11 @@ length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +28,75 @@ from ledgerspark.llm.text import WordTable, as_arrow, held_table, slices, texts_
 from ledgerspark.operators.materialize import materialize
 
 
-def token_table(path: str) -> WordTable:
-    """A table of words and their token ids; words are tokenised one by one, as white space ends a token."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+class Words:
+    """Cuts texts into words whose tokens do not depend on their neighbours, and finds the tokens of each different one.
 
-    tokenizer = Tokenizer.from_file(path)
-
-    def describe(new: list[bytes]) -> tuple[list[np.ndarray], list]:
-        ids: list = []
-        for at in range(0, len(new), 4096):  # an encoding is far larger than its ids
-            texts = [w.decode("utf-8", "replace") for w in new[at : at + 4096]]
-            ids += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return [], ids
+    White space ends a token.  Where the tokenizer takes no account of case, or
+    parts a word from the punctuation after it, texts are lower-cased or cut
+    there beforehand, which leaves far fewer different words.  Words of letters
+    that the tokenizer leaves as they are skip its clean-up and go to its model
+    at once, many in a row.
+    """
 
-    return WordTable(describe)
+    GROUP = 256
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.whole = Tokenizer.from_file(path)
+        self.model = Tokenizer(self.whole.model)
+        self.folds = all(self._clean(c) == c.lower() for c in ascii_uppercase)
+        self.parts = all(self._pieces(c + mark * 2) == [*self._pieces(c), *self._pieces(mark * 2)] and len(self._pieces(c + mark)) == 2
+                         for c in ascii_lowercase + digits for mark in ",.;:!?")
+        letters = [c for c in map(chr, range(0x250)) if c.isalpha() and self._clean(c) == c and len(self._pieces(c)) == 1]
+        self.spelled = str.maketrans({c: self._pieces(c)[0] for c in letters})
+        together = "".join(letters)
+        self.plain = re.compile(f"[{together}]+" if self._pieces(together) == [together.translate(self.spelled)] else "(?!)")
+        self.whole_tokens = [t.content.lower().encode() for t in self.whole.get_added_tokens_decoder().values()]
+        self.table = WordTable(self._describe)
+
+    def _clean(self, text: str) -> str:
+        return self.whole.normalizer.normalize_str(text) if self.whole.normalizer else text
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model is given for a text."""
+        return [p for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(text)] if self.whole.pre_tokenizer else [text]
+
+    def cut(self, text: bytes | None) -> list[bytes]:
+        low = (text or b"").lower()
+        if any(token in low for token in self.whole_tokens):  # the tokenizer looks for these before all else
+            return words(text)
+        if self.folds:
+            text = low
+        return words(_BEFORE_MARK.sub(b" ", text) if text and self.parts else text)
+
+    def _describe(self, new: list[bytes]) -> tuple[list[np.ndarray], list]:
+        out: list = [None] * len(new)
+        texts = [w.decode("utf-8", "replace") for w in new]
+        plain = [i for i, t in enumerate(texts) if self.plain.fullmatch(t)]
+        for at in range(0, len(plain), self.GROUP):
+            group = plain[at : at + self.GROUP]
+            row = self.model.encode([texts[i].translate(self.spelled) for i in group], is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(row.word_ids, np.arange(len(group) + 1))
+            ids = np.array(row.ids, np.uint32)
+            for i, start, end in zip(group, ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+                out[i] = ids[start:end]
+        others = [i for i, ids in enumerate(out) if ids is None]
+        for at in range(0, len(others), 4096):  # an encoding is far larger than its ids
+            group = others[at : at + 4096]
+            for i, e in zip(group, self.whole.encode_batch_fast([texts[i] for i in group], add_special_tokens=False), strict=True):
+                out[i] = np.array(e.ids, np.uint32)
+        return [], out
+
+
+#: Between an ASCII letter or digit and a punctuation mark.
+_BEFORE_MARK = re.compile(rb"\b(?<!_)(?=[,.;:!?])")
+
+
+@lru_cache(maxsize=1)
+def tokenizer_words(path: str) -> Words:
+    return Words(path)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -51,12 +108,13 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        table = held_table("packing", tokenizer, lambda: token_table(tokenizer))
+        cutter = tokenizer_words(tokenizer)
+        table = held_table("packing", tokenizer, lambda: cutter.table)
         task = TaskContext.get().partitionId()
         used = np.zeros(capacity + 1, np.int64)
         for batch in slices(batches):
             rows: list[tuple] = []
-            numbers = table.numbers([words(t) for t in batch.column("text").to_pylist()])
+            numbers = table.numbers([cutter.cut(t) for t in batch.column("text").to_pylist()])
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), numbers, strict=True):
                 ids = np.append(table.values_of(own) if len(own) else [], end_id).astype("<u4")
                 for start in range(0, len(ids), capacity):

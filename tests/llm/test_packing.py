@@ -34,6 +34,17 @@ def test_pieces_hold_every_token_once_and_fill_sequences_without_gaps(spark):
     assert len(sequences) <= -(-total // 256) + 1
 
 
+def test_words_have_the_tokens_of_the_whole_text():
+    own, tokenizer = packing.Words(vocabulary(WORD_BPE)), Tokenizer.from_file(vocabulary(WORD_BPE))
+    dice = random.Random(2)
+    parts = ["Straße", "ÉTÉ", "it's", "I'D", "u.s.'s", "a_,b", "...", "x.,", '."', "42nd", "3.14", "ça.", "e\u0301.", "fi", "ΣΑΣ", "İ",
+             "<|ENDOFTEXT|>", "don't!", "(a),", "ñ?", "\x85", "​", "word", "a" * 300]
+    texts = ["".join(dice.choice(parts) + dice.choice(["", " ", "\n"]) for _ in range(12)) for _ in range(1500)]
+    texts += [f"a.<|endoftext|>B, {t}" for t in texts[:50]]
+    for text, numbers in zip(texts, own.table.numbers([own.cut(t.encode()) for t in texts]), strict=True):
+        assert own.table.values_of(numbers).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_fill_is_the_closest_possible():
     dice = random.Random(4)
     for _ in range(200):
