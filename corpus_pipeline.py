@@ -3,6 +3,12 @@
 ``STAGES`` lists the stages in order; each takes the session, the documents its
 predecessor kept and the folder of the input tables.  ``run`` applies them all,
 with every stage's result written as Parquet before the next one reads it.
+
+Documents that are no prose, or have no text or too little of it, leave in the
+first stage.  Rows without an id are judged like
+others but never dropped as copies, since no decision can name them.  Of rows
+repeated with the same id and text one stays.  No documents give no pieces.
+Further columns are passed on up to the last stage.
 """
 
 from __future__ import annotations
