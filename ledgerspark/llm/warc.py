@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import json
+import os
 import re
 import struct
 import uuid
@@ -53,6 +55,13 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, s
     return gzip.compress(head + block + b"\r\n\r\n", 4, mtime=0)
 
 
+def _sort_key(url: str | None) -> str:
+    """A URL for sorting: the host's parts from last to first, then the path, all in lower case and without blanks."""
+    found = re.match(r"[a-z][a-z0-9+.-]*://(?:[^/@\s]*@)?([^/:?#\s]*)[^/?#\s]*(.*)", (url or "").lower(), re.S)
+    key = ",".join(reversed(found[1].split("."))) + ")" + (found[2] or "/") if found else (url or "").lower()
+    return re.sub(r"\s", "%20", key) or "-"
+
+
 def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z", least_bytes: int = 0,
                    archive_bytes: int = 256 << 20) -> DataFrame:
     """Write a record per row of ``page_id, url, html`` and return the ``path`` of every archive.
@@ -84,12 +93,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
                         record = _record(row["page_id"], row["url"], row["payload"], digest, row["size"],
                                          row["refers_to"], date)
                         member.write(record)
-                        index.append((offset, len(record)))
+                        entry = {"url": row["url"] or "", "filename": os.path.basename(_RECORDS), "offset": str(offset),
+                                 "length": str(len(record))}
+                        index.append(f"{_sort_key(row['url'])} {re.sub('[^0-9]', '', date)} {json.dumps(entry)}\n".encode())
                         offset += len(record)
                         row = next(rows, None)
                 with package.open(_INDEX, "w", force_zip64=True) as member:
-                    for start, size in index:
-                        member.write(json.dumps({"offset": start, "length": size}).encode() + b"\n")
+                    member.writelines(sorted(index))
             yield pa.RecordBatch.from_arrays([pa.array([path])], ["path"])
 
     store, at = _located(folder)
@@ -147,21 +157,76 @@ def _start(file: BinaryIO, member: Member) -> int:
     return member.header + 30 + name + extra
 
 
+def gzip_members(stream: BinaryIO, size: int) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and content of each gzip member in the next ``size`` bytes."""
+    start = read = 0
+    rest = b""
+    while start < size:
+        unpack, parts = zlib.decompressobj(31), []
+        while not unpack.eof:
+            if not rest:
+                rest = stream.read(min(1 << 16, size - read))
+                read += len(rest)
+                if not rest:
+                    raise ValueError("damaged archive: its last record is cut off")
+            parts.append(unpack.decompress(rest))
+            rest = unpack.unused_data
+        end = read - len(rest)
+        yield start, end - start, b"".join(parts)
+        start = end
+
+
+def _index_entries(file: BinaryIO, member: Member) -> Iterator[tuple[str, int, int]]:
+    """File name, offset and length in each line of an index, which may be gzipped and holds ``key timestamp {...}``."""
+    file.seek(_start(file, member))
+    if member.name.endswith(".gz"):
+        lines = b"".join(content for *_, content in gzip_members(file, member.size))
+    else:
+        lines = file.read(member.size)
+    for line in lines.splitlines():
+        if b"{" in line:
+            entry = json.loads(line[line.index(b"{"):])
+            if "offset" in entry:
+                yield os.path.basename(entry["filename"]), int(entry["offset"]), int(entry["length"])
+
+
+def package_records(file: BinaryIO, size: int) -> list[tuple[int, int]]:
+    """Offset and length in a package of every record of its archives, in order.
+
+    They come from the package's indexes; an archive that none of them names is
+    read through once to find its records.
+    """
+    found = members(file, size)
+    archives = {os.path.basename(m.name): m for m in found if m.name.startswith("archive/") and not m.name.endswith("/")}
+    if plain := [name for name in archives if not name.endswith(".gz")]:
+        raise ValueError(f"archives without gzip are not read: {plain}")
+    records: dict[str, set[tuple[int, int]]] = {name: set() for name in archives}
+    for index in found:
+        if re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", index.name):
+            for name, offset, length in _index_entries(file, index):
+                records[name].add((offset, length))
+    out = []
+    for name, own in records.items():
+        base = _start(file, archives[name])
+        if not own:
+            file.seek(base)
+            own = {(offset, length) for offset, length, _ in gzip_members(file, archives[name].size)}
+        out += [(base + offset, length) for offset, length in own]
+    return sorted(out)
+
+
 def record_ranges(archives: DataFrame, folder: str, range_bytes: int = 4 << 20) -> DataFrame:
-    """``path, start, length`` of ranges of whole records, found through each archive's index."""
+    """``path, start, length`` of ranges of whole records that follow each other in an archive package."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = _located(folder)
         for path in (p for b in batches for p in b.column("path").to_pylist()):
+            ranges: list[list[int]] = []
             with store.open_input_file(path) as file:
-                found = {m.name: m for m in members(file, file.size())}
-                base, index, ranges = _start(file, found[_RECORDS]), found[_INDEX], []
-                file.seek(_start(file, index))
-                for line in file.read(index.size).splitlines():
-                    entry = json.loads(line)
-                    if ranges and ranges[-1][1] + entry["length"] <= range_bytes:
-                        ranges[-1][1] += entry["length"]
+                for start, length in package_records(file, file.size()):
+                    if ranges and sum(ranges[-1]) == start and ranges[-1][1] + length <= range_bytes:
+                        ranges[-1][1] += length
                     else:
-                        ranges.append([base + entry["offset"], entry["length"]])
+                        ranges.append([start, length])
             if ranges:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([path] * len(ranges)), *(pa.array(c) for c in zip(*ranges, strict=True))],
@@ -171,23 +236,28 @@ def record_ranges(archives: DataFrame, folder: str, range_bytes: int = 4 << 20)
 
 
 def parse_records(data: bytes) -> Iterator[dict]:
-    """The records in a run of gzip members, with the payload's size and digest; a response's are computed anew."""
-    while data:
-        unpack = zlib.decompressobj(31)
-        record, data = unpack.decompress(data) + unpack.flush(), unpack.unused_data
+    """The records in a run of gzip members, with the payload's size and digest.
+
+    The digest of an unencoded HTTP response is computed anew and compared.
+    Records without HTTP headers have their whole block as payload, and those
+    that name no page have no ``page_id``.
+    """
+    for _, _, record in gzip_members(io.BytesIO(data), len(data)):
         head, _, rest = record.partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        block = rest[: int(fields["Content-Length"])]
-        http, _, payload = block.partition(b"\r\n\r\n")
-        page, refers = (re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(k, "")) for k in ("WARC-Record-ID", "WARC-Refers-To"))
-        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-        size = int(re.search(rb"Content-Length: (\d+)", http)[1])
-        if fields["WARC-Type"] == "response" and (
-                len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
-            raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-        yield {"page_id": int(page[1]) if page else None, "url": fields["WARC-Target-URI"], "payload_bytes": size,
-               "payload_digest": digest, "record_type": fields["WARC-Type"],
-               "refers_to": int(refers[1]) if refers else None, "payload": payload}
+        fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
+        kind, block = fields["warc-type"], rest[: int(fields["content-length"])]
+        http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+        page, refers = (re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(k, "")) for k in ("warc-record-id", "warc-refers-to"))
+        stated = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+        digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+        if kind == "response" and not re.search(rb"(?i)\r\ntransfer-encoding:", http):
+            own = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+            if (stated and len(payload) != int(stated[1])) or (digest or own) != own:
+                raise ValueError(f"damaged record {fields.get('warc-record-id')}")
+            digest = own
+        yield {"page_id": int(page[1]) if page else None, "url": fields.get("warc-target-uri"),
+               "payload_bytes": int(stated[1]) if stated and kind == "revisit" else len(payload), "payload_digest": digest,
+               "record_type": kind, "refers_to": int(refers[1]) if refers else None, "payload": payload}
 
 
 def read_archives(archives: DataFrame, folder: str, payload: bool = True) -> DataFrame:

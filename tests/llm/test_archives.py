@@ -66,6 +66,41 @@ def test_directory_of_a_large_file_is_found():
         warc.members(io.BytesIO(b"text"), 4)
 
 
+def _foreign(url, body, kind="response", http="HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"):
+    """A record as other writers make them, with a random id and without digests."""
+    block = (http + body).encode()
+    return gzip.compress(f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: {url}\r\n"
+                         f"Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+
+
+def test_packages_of_other_writers(spark, scratch_dir):
+    first, second = [_foreign("http://a.example/", "one"), _foreign("http://b.example/", "two" * 9)], [
+        _foreign("", "software: x", "warcinfo", ""), _foreign("http://c.example/", "three")]
+    lines = [f'com,example)/ 20200101000000 {{"url": "u", "filename": "one.warc.gz", "offset": "{at}", "length": "{len(r)}"}}\n'
+             for at, r in ((len(first[0]), first[1]), (0, first[0]))]
+    with zipfile.ZipFile(f"{scratch_dir}/other.wacz", "w") as package:
+        package.writestr("archive/one.warc.gz", b"".join(first))
+        package.writestr("pages/pages.jsonl", "{}")
+        package.writestr("archive/two.warc.gz", b"".join(second))
+        package.writestr("indexes/index.cdx.gz", gzip.compress(lines[0].encode()) + gzip.compress(lines[1].encode()))
+    archives = spark.createDataFrame([(f"{scratch_dir}/other.wacz",)], "path string")
+    found = warc.read_archives(archives, f"file://{scratch_dir}").collect()
+    assert sorted((r.url, r.record_type, bytes(r.payload), r.page_id) for r in found) == [
+        ("", "warcinfo", b"software: x", None), ("http://a.example/", "response", b"one", None),
+        ("http://b.example/", "response", b"two" * 9, None), ("http://c.example/", "response", b"three", None)]
+
+
+def test_index_lines_are_sorted_by_host(spark, scratch_dir):
+    archives, _ = _read(spark, [(1, "http://www.b.example:80/Q?x y", "1"), (2, None, "2"), (3, "https://a.example", "3")], scratch_dir)
+    keys = []
+    for row in archives.collect():
+        with zipfile.ZipFile(row.path) as package:
+            own = [line.split(" ")[0] for line in package.read("indexes/index.cdxj").decode().splitlines()]
+            assert own == sorted(own)
+            keys += own
+    assert sorted(keys) == ["-", "example,a)/", "example,b,www)/q?x%20y"]
+
+
 def test_no_pages(spark, scratch_dir):
     archives, found = _read(spark, [], scratch_dir)
     assert found == [] and archives.count() == 0
