@@ -3,10 +3,11 @@
 A logistic regression over word n-grams names the licence family of each
 paragraph that could hold a statement.  Its training set is made from the
 names, phrasings and standard texts below, with sentences that only sound like
-licences as an unknown class.  A family counts only if its probability passes a
-threshold set on sentences the model was not fitted to, and if the words of one
-of the family's names, or of the sentence that marks its text, all stand in the
-paragraph.
+licences, or deny one, as an unknown class.  The paragraph is then compared with
+the families' names and the sentences that mark their texts: a family counts if
+all phrases of one of them stand in it.  A paragraph may state several.  They
+are reported if the model's choice is among them and their probability together
+passes a threshold set on sentences that the model was not fitted to.
 """
 
 from __future__ import annotations
@@ -23,25 +24,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
-#: Names under which each family is cited.
+#: Names under which each family is cited.  Commas part the phrases that must stand in a paragraph as they are.
 FAMILIES = {
     "MIT": ["MIT License", "MIT licence", "Expat License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 license", "Apache License 2.0", "Apache-2.0"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3", "GPLv3", "GPL-3.0", "GPL version 3"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2", "GPLv2", "GPL-2.0", "GPL version 2"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License", "GNU AGPL v3", "AGPLv3",
+                 "AGPL-3.0", "AGPL version 3"],
     "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL license", "LGPL-2.1",
              "LGPL-3.0", "LGPLv2.1", "LGPLv3"],
     "BSD": ["BSD License", "BSD 3-Clause", "BSD 2-Clause"],
-    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0"],
     "CC0": ["CC0 1.0", "Creative Commons Zero license"],
     "proprietary": ["All rights reserved"],
-}
+} | {f"CC-{code}-4.0": [f"CC {code} 4.0", f"Creative Commons {name} 4.0 International License", f"Creative Commons {name} 4.0"]
+     for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                        ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))}
 #: Sentences that mark a licence's own text, which need not name it.
 MARKS = {
-    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy to deal in without restriction"],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy, to deal in, without "
+            "restriction"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met"],
 }
@@ -64,10 +68,14 @@ TEXTS = {
               published by the Free Software Foundation{either} version {version} of the License, or (at your option) any later
               version.""" for thing in ("program", "library") for mark, either in ((":", ", either"), (";", "; either"))]
      for family, name, version in (("GPL-3.0", "General Public License", "3"), ("GPL-2.0", "General Public License", "2"),
-                                   ("LGPL", "Lesser General Public License", "2.1"))}
+                                   ("LGPL", "Lesser General Public License", "2.1"),
+                                   ("AGPL-3.0", "Affero General Public License", "3"))}
 PHRASINGS = ["{}.", "Released under the {}.", "Licensed under {}.", "Licensed under the {}.",
              "This work is licensed under the {}.", "This software is distributed under the terms of the {}.",
              "Copyright the authors. {}.", "See the {} for the full text.", "Its use is subject to the {}."]
+#: Sentences that deny a licence.
+DENIALS = ["Not licensed under the {}.", "This work is not released under the {}.", "It is not distributed under the terms of the {}.",
+           "The {} does not apply."]
 #: Sentences with the same words that state no licence of the text.
 UNRELATED = ["Her driver's license was renewed under the new rules.", "The licence fee rose by two percent this year.",
              "The bar lost its license after the inspection.", "The bank reserved all rooms for the public.",
@@ -81,12 +89,17 @@ CUES = ["licen", "rights reserved", "copyright", "cc by", "cc0", "gpl", "creativ
 
 
 def _words(text):
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), lambda w: w != ""))
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), lambda w: w != "")
 
 
 def _name_words(name: str) -> list[str]:
-    """The different words of a name, split as ``_words`` does."""
-    return list(dict.fromkeys(re.findall(r"(?:[^\W_]|\.(?=\d))+", name.lower())))
+    """The words of a name, split as ``_words`` does."""
+    return re.findall(r"(?:[^\W_]|\.(?=\d))+", name.lower())
+
+
+def _phrases(name: str) -> list[str]:
+    """The phrases of a name, between blanks."""
+    return [f" {' '.join(_name_words(part))} " for part in name.split(",")]
 
 
 def _anchor(name: str) -> str:
@@ -123,6 +136,7 @@ def train(spark: SparkSession) -> tuple[PipelineModel, float]:
     cited = [(family, p.format(name)) for family, names in FAMILIES.items() for name in names for p in PHRASINGS]
     cited += [(family, text) for family, texts in TEXTS.items() for text in texts] * 5
     cited += [(UNKNOWN, text) for text in UNRELATED] * 4
+    cited += [(UNKNOWN, p.format(name)) for names in FAMILIES.values() for name in names for p in DENIALS]
     rows = (spark.createDataFrame([(i, *row) for i, row in enumerate(cited)], "n int, family string, text string")
             .select("n", "family", _words(F.col("text")).alias("tokens")).coalesce(1).cache())
     names = sorted([*FAMILIES, UNKNOWN])
@@ -138,17 +152,19 @@ def train(spark: SparkSession) -> tuple[PipelineModel, float]:
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, family, probability, statement`` for each licence statement.
+    """``doc_id, paragraph, family, probability, statement`` for each licence that a paragraph states.
 
     ``paragraph`` is the line it starts in, counted from 0; wrapped lines belong
-    to one paragraph.  Paragraphs that cite a licence the model does not know have
-    the family ``unknown``.  Null and empty texts have no statement, and rows
+    to one paragraph.  One that offers several licences has a row for each, and
+    one that cites a licence the model does not know, or denies one, has the
+    family ``unknown``.  ``probability`` is that of all the paragraph's families
+    together.  Very long texts are scanned like others.  Null and empty texts have no statement, and rows
     without an id or repeated rows are scanned like any other.
     """
     model, least = train(docs.sparkSession)
     names = sorted([*FAMILIES, UNKNOWN])
     signs = [(family, name) for group in (FAMILIES, MARKS) for family, cited in group.items() for name in cited]
-    known = F.array(*[F.struct(F.lit(family).alias("family"), F.array(*map(F.lit, _name_words(name))).alias("words"))
+    known = F.array(*[F.struct(F.lit(family).alias("family"), F.array(*map(F.lit, _phrases(name))).alias("phrases"))
                       for family, name in signs])
 
     def has_any(text, parts):
@@ -162,13 +178,21 @@ def find_licenses(docs: DataFrame) -> DataFrame:
                      F.regexp_replace("lines", r"(?<![^\n])\d+\x01", "").alias("statement"))
              # exploding an array of one value keeps Spark from computing the value again for each use
              .select("*", F.explode(F.array(_words(F.col("statement")))).alias("tokens"))
-             .select("*", F.explode(F.array(F.filter(
-                 known, lambda sign: F.size(F.array_except(sign["words"], F.col("tokens"))) == 0)["family"])).alias("named"))
+             .select("*", F.explode(F.array(F.concat(F.lit(" "), F.array_join("tokens", " "), F.lit(" ")))).alias("row"))
+             .select("*", F.explode(F.array(F.array_distinct(F.filter(
+                 known, lambda sign: F.forall(sign["phrases"], lambda phrase: F.contains(F.col("row"), phrase)))["family"])))
+                     .alias("named"))
              .withColumn("cued", has_any(F.col("statement"), CUES)).where(F.col("cued") | (F.size("named") > 0)))
     chances = F.explode(F.array(vector_to_array("probability"))).alias("chances")
-    scored = model.transform(found).select("doc_id", "paragraph", "statement", "named", "cued", chances).withColumn(
-        "probability", F.array_max("chances")).withColumn("family", F.element_at(
-            F.array(*map(F.lit, names)), F.array_position("chances", F.col("probability")).cast("int")))
-    sure = F.array_contains("named", F.col("family")) & (F.col("probability") >= least)
+    families = F.array(*map(F.lit, names))
+    scored = model.transform(found).select("doc_id", "paragraph", "statement", "named", "cued", chances).withColumns({
+        "likeliest": F.element_at(families, F.array_position("chances", F.array_max("chances")).cast("int")),
+        "together": F.aggregate(F.zip_with(families, "chances", lambda family, p: F.when(
+            F.array_contains("named", family), p).otherwise(0.0)), F.lit(0.0), lambda a, b: a + b)})
+    sure = F.array_contains("named", F.col("likeliest")) & (F.col("together") >= least)
+    # a reservation of all rights often stands beside the licence that is granted
+    granted = F.array_remove("named", "proprietary")
+    stated = F.when(~sure, F.array(F.lit(UNKNOWN))).when(F.size(granted) > 0, granted).otherwise(F.col("named"))
     return scored.where(F.col("cued") | sure).select(
-        "doc_id", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "probability", "statement")
+        "doc_id", "paragraph", F.explode(stated).alias("family"),
+        F.when(sure, F.col("together")).otherwise(F.array_max("chances")).alias("probability"), "statement")

@@ -59,5 +59,29 @@ def test_wrapped_notices_short_names_and_texts_without_a_title(spark):
     assert all(lines[r.paragraph] == r.statement.split("\n")[0] for r in rows)
 
 
+#: Statements that are close to another family's, offer two licences or deny one.
+CLOSE = {
+    "Licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+    "Released under the GNU Lesser General Public License, version 3.": ["LGPL"],
+    "All photos are available under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA-4.0"],
+    "The text is under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+    "The text is under CC BY 4.0.": ["CC-BY-4.0"],
+    "Licensed under either of the Apache License, Version 2.0 or the MIT License at your option.": ["Apache-2.0", "MIT"],
+    "Not licensed under the MIT License.": ["unknown"],
+    "The public license of the general, version 3 of the GNU story.": ["unknown"],
+}
+
+
+def test_close_names_dual_licences_and_denials(spark):
+    found = find_licenses(frame(spark, enumerate(CLOSE))).collect()
+    assert {t: sorted(r.family for r in found if r.doc_id == i) for i, t in enumerate(CLOSE)} == CLOSE
+
+
+def test_a_very_long_text(spark):
+    text = "No word of it here.\n" * 100_000 + "Released under the MIT License.\n" + "word " * 500_000
+    assert [(r.paragraph, r.family) for r in find_licenses(frame(spark, [(1, text)])).collect()] == [(100_000, "MIT")]
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
