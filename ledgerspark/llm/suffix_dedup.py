@@ -4,9 +4,10 @@ A first pass keeps the suffixes that can have an equal start elsewhere: their
 anchor (see ``repeats``) occurs twice or more, and their region does not
 already repeat as a whole.  Those suffixes are ordered by their leading
 tokens, each the hash of an equal share of the string.  Spark samples the
-splitters and deals the suffixes to buckets by range; with the document as the
-last sort key, a string that a third of the corpus shares spreads over many
-buckets.  Each bucket is sorted by multikey quicksort and compared with its
+splitters and deals the suffixes to buckets by range, as many as the size of
+the corpus asks for; with the document as the last sort key, a string that a
+third of the corpus shares spreads over many buckets.  Equal suffixes of one
+document, as in a long run of one letter, are counted before.  Each bucket is sorted by multikey quicksort and compared with its
 neighbours inside the bucket and across its two boundaries.
 """
 
@@ -34,6 +35,8 @@ from ledgerspark.llm.repeats import (
 from ledgerspark.llm.text import as_arrow, joined, map_batches, texts_of
 from ledgerspark.operators.materialize import materialize
 
+#: Suffixes that a bucket holds at most on average.
+BUCKET_ROWS = 1 << 22
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -81,23 +84,24 @@ def _pending_suffixes(docs: DataFrame, pending: DataFrame, length: int) -> DataF
                 hit = members(found.region, listed)
                 starts, _ = spread(found.first[hit], found.last[hit])
                 first, second = _tokens(hashes, length)
-                out.append((np.full(len(starts), doc_id), first[starts], second[starts]))
-        return {n: joined([row[i] for row in out], np.int64) for i, n in enumerate(("doc_id", "first", "second"))}
+                _, at, copies = np.unique(_string(hashes, length)[starts], return_index=True, return_counts=True)
+                out.append((np.full(len(at), doc_id), first[starts[at]], second[starts[at]], copies))
+        return {n: joined([row[i] for row in out], np.int64) for i, n in enumerate(("doc_id", "first", "second", "copies"))}
 
     lists = lists_by_document(regions=pending)
-    return map_batches(texts_of(docs).join(lists, "doc_id"), kernel, "doc_id long, first long, second long")
+    return map_batches(texts_of(docs).join(lists, "doc_id"), kernel, "doc_id long, first long, second long, copies long")
 
 
 def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes equal to a neighbour in the bucket, and the bucket's outermost ones for its neighbours."""
-    parts = [[b.column(i).to_numpy() for i in range(3)] for b in batches if b.num_rows]
+    """Suffixes that occur twice or equal a neighbour in the bucket, and the bucket's outermost ones for its neighbours."""
+    parts = [[b.column(i).to_numpy() for i in range(4)] for b in batches if b.num_rows]
     if not parts:
         return
-    doc_id, first, second = (np.concatenate(c) for c in zip(*parts, strict=True))
-    order = multikey_order([first, second])
-    doc_id, first, second = doc_id[order], first[order], second[order]
+    columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
+    order = multikey_order(columns[1:3])
+    doc_id, first, second, copies = (c[order] for c in columns)
     same = (first[1:] == first[:-1]) & (second[1:] == second[:-1])
-    repeated = np.append(same, False) | np.insert(same, 0, False)
+    repeated = np.append(same, False) | np.insert(same, 0, False) | (copies > 1)
     edge = np.zeros(len(order), bool)
     edge[[0, -1]] = True
     out = repeated | edge
@@ -106,10 +110,13 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ["doc_id", "first", "second", "repeated", "edge"])
 
 
-def repeated_suffixes(suffixes: DataFrame) -> DataFrame:
-    """``doc_id, first, second`` of the suffixes whose two leading tokens occur more than once."""
+def repeated_suffixes(suffixes: DataFrame, buckets: int) -> DataFrame:
+    """``doc_id, first, second`` of the suffixes whose two leading tokens occur more than once.
+
+    ``copies`` is how often a suffix stands in a part of its document.
+    """
     compared = materialize(
-        suffixes.select("doc_id", "first", "second").repartitionByRange("first", "second", "doc_id")
+        suffixes.select("doc_id", "first", "second", "copies").repartitionByRange(buckets, "first", "second", "doc_id")
         .mapInArrow(_sort_bucket, "doc_id long, first long, second long, repeated boolean, edge boolean"))
     edges = compared.where("edge")
     across = edges.groupBy("first", "second").count().where("count > 1").select("first", "second")
@@ -131,7 +138,10 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
              .select("doc_id", F.col("region").alias("hash")))
     pending = (counts.join(several, "anchor", "left_semi")
                .select(F.col("holder").alias("doc_id"), F.col("region").alias("hash")))
-    found = repeated_suffixes(_pending_suffixes(docs, pending, length))
+    # no byte starts more than one suffix
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_ROWS)
+    found = repeated_suffixes(_pending_suffixes(docs, pending, length), buckets)
     strings = map_batches(found, lambda b: {
         "doc_id": b.column("doc_id"),
         "hash": mix(b.column("first").to_numpy().view(np.uint64)

@@ -54,6 +54,7 @@ def test_passages_equal_all_windows_compared(spark, window):
 @pytest.mark.parametrize("length", [100, 31])
 def test_strings_equal_all_windows_compared(spark, length):
     rows = [(i, t if t is None else t[:90_000]) for i, t in corpus(2)]
+    rows += [(300, "start " + "z" * 1500 + " end"), (301, "y" * length), (302, "y" * (length + 1) + "z" * length)]  # runs of one letter
     found = sorted((*r[:4], bytes(r[4])) for r in drop_repeated_strings(frame(spark, rows), length).collect())
     assert found == _cut_strings(rows, length)
 
