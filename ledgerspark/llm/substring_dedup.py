@@ -1,10 +1,10 @@
 """Removal of passages that an earlier document already holds, by level-wise doubling.
 
-Half-length word windows come first, one anchor per region of a text.  Only
-those that occur in two documents or more are extended to the full length,
-first as whole regions and then, where a region as a whole is new but its
-anchor is not, window by window.  When no candidate survives a level, the
-later ones have nothing to read.
+Short runs of words come first, one anchor per region of a text.  Only where
+one occurs in two documents or more is it extended to twice the length, and so
+on until no candidate survives or the full length is reached.  That last level
+compares whole regions first and then, where a region as a whole is new but its
+anchor is not, window by window.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.repeats import (
     Hashes,
     blocks,
+    cover,
     hash_list,
     lists_by_document,
     region_rows,
@@ -40,6 +41,50 @@ def _in_two_documents(rows: DataFrame, key: str, doc: str) -> DataFrame:
                        .where("low < high").select(key))
 
 
+def levels(window: int, shortest: int) -> list[int]:
+    """Anchor lengths from about ``shortest`` words up to half the window, each about twice the one before."""
+    lengths = [window // 2]
+    while lengths[0] // 2 >= shortest:
+        lengths.insert(0, lengths[0] // 2)
+    return lengths
+
+
+def _extended(docs: DataFrame, live: DataFrame, window: int, part: int, longer: int) -> DataFrame:
+    """``doc_id, anchor, region`` by anchors of ``longer`` words, where a window also lies in a ``live`` region by ``part``."""
+
+    def kernel(batch) -> dict:
+        out = []
+        for doc_id, text, listed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "regions")),
+                                        strict=True):
+            listed = hash_list(listed)
+            for _, block in blocks(_symbols(text), window):
+                hashes = Hashes(block)
+                short, found = regions(hashes, window, part), regions(hashes, window, longer)
+                hit = members(short.region, listed)
+                inside = cover(short.first[hit], short.last[hit] + 1, len(block) - window + 1)
+                before = np.insert(np.cumsum(inside), 0, 0)
+                kept = before[found.last + 1] > before[found.first]
+                region, at = np.unique(found.region[kept], return_index=True)
+                out.append((np.full(len(at), doc_id), found.anchor[kept][at], region))
+        return {n: joined([row[i] for row in out], np.int64) for i, n in enumerate(("doc_id", "anchor", "region"))}
+
+    lists = lists_by_document(regions=live.select("doc_id", F.col("region").alias("hash")))
+    return map_batches(texts_of(docs).join(lists, "doc_id"), kernel, "doc_id long, anchor long, region long")
+
+
+def _candidates(docs: DataFrame, window: int, shortest: int) -> DataFrame:
+    """``doc_id, anchor, region`` where runs of words of every level occur in two documents or more."""
+    live, part = None, 0
+    for length in levels(window, shortest):
+        found = (region_rows(docs, _symbols, window, length).drop("copies") if live is None
+                 else _extended(docs, live, window, part, length))
+        spans, part = materialize(found), length
+        live = materialize(spans.join(_in_two_documents(spans, "anchor", "doc_id"), "anchor", "left_semi"))
+        if live.isEmpty():
+            break
+    return live
+
+
 def _pending_windows(docs: DataFrame, pending: DataFrame, window: int) -> DataFrame:
     """``doc_id, anchor, hash`` of the windows in the regions listed per document."""
 
@@ -61,10 +106,9 @@ def _pending_windows(docs: DataFrame, pending: DataFrame, window: int) -> DataFr
     return map_batches(texts_of(docs).join(lists, "doc_id"), kernel, "doc_id long, anchor long, hash long")
 
 
-def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def repeated_passages(docs: DataFrame, window: int = 50, shortest: int = 12) -> DataFrame:
     """``doc_id, regions, windows``: hashes of what an earlier document holds too, per document that has any."""
-    spans = materialize(region_rows(docs, _symbols, window, window // 2))
-    live = materialize(spans.join(_in_two_documents(spans, "anchor", "doc_id"), "anchor", "left_semi"))
+    live = _candidates(docs, window, shortest)
     owners = materialize(live.groupBy("anchor", "region").agg(F.min("doc_id").alias("owner")))
     copied = (live.join(owners, ["anchor", "region"]).where("owner < doc_id")
               .select("doc_id", F.col("region").alias("hash")))
@@ -77,7 +121,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     return lists_by_document(regions=copied, windows=later)
 
 
-def _cut(docs: DataFrame, window: int, keep: tuple[str, ...]) -> DataFrame:
+def _cut(docs: DataFrame, window: int, shortest: int, keep: tuple[str, ...]) -> DataFrame:
     """The columns ``keep`` of ``docs`` with the counts and the kept words of its column ``text``, which is binary."""
 
     def kernel(batch) -> dict:
@@ -94,26 +138,27 @@ def _cut(docs: DataFrame, window: int, keep: tuple[str, ...]) -> DataFrame:
             kept.append(b" ".join(found).decode("utf-8", "replace"))
         return {"n_words": n_words, "n_removed": n_removed, "kept_text": kept}
 
-    lists = repeated_passages(docs, window).select(
+    lists = repeated_passages(docs, window, shortest).select(
         "doc_id", F.col("regions").alias("cut_regions"), F.col("windows").alias("cut_windows"))
     return map_batches(docs.join(lists, "doc_id", "left"), kernel,
                        "n_words long, n_removed long, kept_text string", keep)
 
 
-def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, window: int = 50, shortest: int = 12) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` without the words in passages that an earlier document holds.
 
     A passage is ``window`` consecutive words; the document with the smallest
-    id keeps it.  ``kept_text`` is the kept words joined by one space.  Passages
+    id keeps it.  The search starts with runs of ``shortest`` words or a few
+    more, which changes its cost but not its result.  ``kept_text`` is the kept words joined by one space.  Passages
     are judged on the input, not on what is left.  A null text has no words; a
     document without an id is returned whole and is no source of passages.
     Rows that repeat an id count as one document.  Texts are processed in
     blocks, so their length is free; other columns are ignored.
     """
-    return _cut(texts_of(docs), window, ("doc_id",))
+    return _cut(texts_of(docs), window, shortest, ("doc_id",))
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = 50, shortest: int = 12) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text`` (and ``n_chars`` brought up to date, if there).
 
     Texts without such a passage keep their white space; in the others the kept
@@ -121,7 +166,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     rest = F.struct(*others) if others else F.lit(None).cast("string")
-    cut = _cut(texts_of(docs, rest.alias("rest")), window, ("doc_id", "text", "rest"))
+    cut = _cut(texts_of(docs, rest.alias("rest")), window, shortest, ("doc_id", "text", "rest"))
     text = F.when(F.col("n_removed") == 0, F.col("text").cast("string")).otherwise(F.col("kept_text"))
     columns = {"doc_id": F.col("doc_id"), "text": text, **{c: F.col("rest").getField(c) for c in others}}
     if "n_chars" in others:

@@ -1,11 +1,18 @@
 """Passages and byte strings that repeat, against listing every window of every text."""
 
+import random
 from collections import Counter
 
 import pytest
-from corpora import SCHEMA, corpus, frame
-
-from ledgerspark.llm.substring_dedup import cut_repeated_passages, drop_repeated_passages
+from corpora import SCHEMA, corpus, frame, prose
+
+from ledgerspark.llm.substring_dedup import (
+    _candidates,
+    cut_repeated_passages,
+    drop_repeated_passages,
+    levels,
+    repeated_passages,
+)
 from ledgerspark.llm.suffix_dedup import drop_repeated_strings
 
 
@@ -44,13 +51,35 @@ def _cut_strings(rows, length):
     return sorted(out)
 
 
-@pytest.mark.parametrize("window", [50, 9])
-def test_passages_equal_all_windows_compared(spark, window):
+@pytest.mark.parametrize("window, shortest", [(50, 12), (50, 3), (9, 12)])
+def test_passages_equal_all_windows_compared(spark, window, shortest):
     rows = corpus()
-    found = {tuple(r) for r in cut_repeated_passages(frame(spark, rows), window).collect()}
+    found = {tuple(r) for r in cut_repeated_passages(frame(spark, rows), window, shortest).collect()}
     assert found == _cut_passages(rows, window)
 
 
+def test_levels_double_up_to_half_the_window():
+    assert levels(50, 12) == [12, 25]
+    assert levels(50, 3) == [3, 6, 12, 25]
+    assert levels(9, 12) == [4]
+
+
+def test_shared_runs_shorter_than_a_level_do_not_survive_it(spark):
+    dice = random.Random(5)
+    short, full = (prose(dice, n).split() for n in (20, 60))
+    docs = frame(spark, [(i, " ".join([*prose(dice, 60).split(), *shared, *prose(dice, 60).split()]))
+                         for i, shared in enumerate([short, short, full, full])])
+    assert {r.doc_id for r in _candidates(docs, 50, 12).collect()} == {2, 3}
+    assert {r.doc_id for r in repeated_passages(docs, 50).collect()} == {3}
+
+
+def test_search_ends_when_no_run_of_words_repeats(spark):
+    dice = random.Random(6)
+    docs = frame(spark, [(i, prose(dice, 200)) for i in range(4)])
+    assert repeated_passages(docs, 50).count() == 0
+    assert [r.n_removed for r in cut_repeated_passages(docs).collect()] == [0] * 4
+
+
 @pytest.mark.parametrize("length", [100, 31])
 def test_strings_equal_all_windows_compared(spark, length):
     rows = [(i, t if t is None else t[:90_000]) for i, t in corpus(2)]
