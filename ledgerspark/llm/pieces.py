@@ -1,12 +1,13 @@
 """Encodes texts into the pieces of a SentencePiece model, and decodes them, in numpy batches.
 
 No piece reaches from a word into the space after it, so each different word is
-encoded once.  Words of equal length advance together: the hashes of all their
-substrings are looked up in the sorted hashes of the pieces, which gives the
-score of every possible piece at once.  For a unigram model the Viterbi
+encoded once.  Words of equal length advance together, and the hashes of their
+substrings are looked up in the sorted hashes of the pieces.  For a unigram
+model that gives the score of every possible piece at once; the Viterbi
 algorithm then takes, end by end, the best last piece of every word and stores
 it as a backpointer.  A BPE model defines its result by merges instead, so its
-words join their best neighbouring pair step by step over the same scores.
+words join their best neighbouring pair step by step, and only the substrings
+next to a new piece are looked up again.  Words of any length take the same way.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from ledgerspark.llm.text import WordTable, held_table, map_batches, texts_of
 
 _SPACE = "▁"
 _UNIT = re.compile(rb" *[^ \n]+| +|\n")
-#: Longer words go through the model's own library, whose time does not grow with the square of the length.
-LONGEST = 512
+#: Stands for the rank of a pair that is no piece.
+NONE = np.int32(2**31 - 1)
 
 
 class Vocabulary:
@@ -36,10 +37,18 @@ class Vocabulary:
         sizes = np.array([len(p) for p in pieces])
         for n in np.unique(sizes):
             own = np.flatnonzero(sizes == n)
-            hashes[own] = self._hashes(self._codes([pieces[i] for i in own]))[0](0, n)
+            hashes[own] = self._hashes(self._codes([pieces[i] for i in own]))(slice(None), 0, n)
         order = np.argsort(hashes)
         self.keys, self.ids, self.scores = hashes[order], ids[order], scores[order]
         self.longest, self.merges, self.byte_ids = int(sizes.max()), merges, byte_ids
+        ranks = np.unique(-scores, return_inverse=True)[1].astype(np.int32)
+        self.ranks = ranks[order]
+        # a piece may be joined everywhere at once if no longer piece that starts or ends with it ranks as high
+        self.steady = np.ones(len(pieces), bool)
+        if merges:
+            rank_of = dict(zip(pieces, ranks.tolist(), strict=True))
+            self.steady[[own for piece, rank in rank_of.items() for i in range(1, len(piece))
+                         for part in (piece[:i], piece[i:]) if (own := rank_of.get(part, -1)) >= rank]] = False
 
     @staticmethod
     def _codes(words: list[str]) -> np.ndarray:
@@ -47,21 +56,25 @@ class Vocabulary:
 
     @staticmethod
     def _hashes(codes: np.ndarray):
-        up, down = _powers(1 << 17)
+        """A function that gives the hashes of substrings by row, start and end."""
         n = codes.shape[1]
+        up, down = _powers(1 << max(17, n.bit_length()))
         sums = np.zeros((len(codes), n + 1), np.uint64)
         np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * up[:n], axis=1, out=sums[:, 1:])
-        return lambda start, end: mix((sums[:, end] - sums[:, start]) * down[start]), n
+        return lambda row, start, end: mix((sums[row, end] - sums[row, start]) * down[start])
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Row in the vocabulary of each substring, or -1."""
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return np.where(self.keys[at] == hashes, at, -1)
 
     def probe(self, codes: np.ndarray) -> np.ndarray:
         """Row in the vocabulary of the substring at ``[word, start, length - 1]``, or -1."""
-        between, n = self._hashes(codes)
+        between, n = self._hashes(codes), codes.shape[1]
         found = np.full((len(codes), n, min(n, self.longest)), -1, np.int32)
-        for start in range(n):
-            for end in range(start + 1, min(n, start + self.longest) + 1):
-                wanted = between(start, end)
-                at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-                found[:, start, end - start - 1] = np.where(self.keys[at] == wanted, at, -1)
+        for size in range(1, found.shape[2] + 1):
+            starts = np.arange(n - size + 1)
+            found[:, : len(starts), size - 1] = self.find(between(slice(None), starts, starts + size))
         return found
 
     def viterbi(self, found: np.ndarray) -> np.ndarray:
@@ -82,37 +95,62 @@ class Vocabulary:
             at[rows] = start
         return ends
 
-    def merged(self, found: np.ndarray) -> np.ndarray:
+    def merged(self, codes: np.ndarray) -> np.ndarray:
         """As ``viterbi``, by joining the pair with the best score, the leftmost of equals, until none is a piece."""
-        m, n, longest = found.shape
-        ends = np.tile(np.arange(1, n + 1), (m, 1))
-        rows, starts = np.arange(m), np.arange(n)
-        while len(rows):
-            own = ends[rows]
-            after = np.where((own > 0) & (own < n), own, 0)
-            joined = np.where(after > 0, np.take_along_axis(own, after, 1), 0)
-            size = joined - starts
-            piece = found[rows[:, None], starts, np.clip(size - 1, 0, longest - 1)]
-            score = np.where((joined > 0) & (size <= longest) & (piece >= 0), self.scores[piece], -np.inf)
-            pick = score.argmax(axis=1)
-            more = score[np.arange(len(rows)), pick] > -np.inf
-            rows, pick, joined, own = rows[more], pick[more], joined[more], own[more]
-            line = np.arange(len(rows))
-            ends[rows, own[line, pick]] = 0
-            ends[rows, pick] = joined[line, pick]
-        return ends
+        (m, n), between = codes.shape, self._hashes(codes)
+
+        def rank(row, start, end) -> np.ndarray:
+            at = self.find(between(row, start, end))
+            return np.where(at >= 0, self.ranks[at], NONE)
+
+        ends = np.tile(np.append(np.arange(1, n + 1), 0), (m, 1))  # by a piece's start
+        starts = np.tile(np.arange(-1, n), (m, 1))  # by a piece's end
+        ranks = np.full((m, n), NONE)  # of a piece joined with the next
+        ranks[:, :-1] = rank(slice(None), np.arange(n - 1), np.arange(2, n + 1))
+        rows = np.arange(m)
+        while True:
+            own = ranks[rows]
+            best = own.min(axis=1, initial=NONE)
+            if not (more := best < NONE).all():
+                rows, own, best = rows[more], own[more], best[more]
+            if not len(rows):
+                return ends[:, :n]
+            line, start = np.nonzero(own == best[:, None])
+            row = rows[line]
+            middle = ends[row, start]
+            if len(row) > len(rows):
+                # of places that overlap, every second one joins
+                place, first = np.arange(len(row)), np.append(True, row[1:] != row[:-1])
+                overlaps = ~first & (start == np.append(-1, middle[:-1]))
+                joins = (place - np.maximum.accumulate(np.where(overlaps, 0, place))) % 2 == 0
+                line, row, start, middle, first = line[joins], row[joins], start[joins], middle[joins], first[joins]
+                # a place whose new piece could join at once, or that touches the one before, is the last of this step
+                end, least = ends[row, middle], best[line]
+                after, before = ends[row, end], starts[row, start]
+                last = ((start == np.append(-1, end[:-1])) | (after > 0) & (rank(row, start, after) <= least)
+                        | (before >= 0) & (rank(row, before, end) <= least))
+                passed = np.cumsum(last) - last
+                joins = self.steady[least] | (passed == passed[first][np.cumsum(first) - 1])
+                row, start, middle = row[joins], start[joins], middle[joins]
+            end = ends[row, middle]
+            ends[row, start], ends[row, middle], starts[row, end], ranks[row, middle] = end, 0, start, NONE
+            after, before = ends[row, end], starts[row, start]
+            ranks[row, start] = np.where(after > 0, rank(row, start, after), NONE)
+            inner = before >= 0
+            ranks[row[inner], before[inner]] = rank(row[inner], before[inner], end[inner])
 
     def encode(self, words: list[str]) -> list[np.ndarray]:
         """Piece ids of each word; all have the same length."""
-        found = self.probe(self._codes(words))
-        ends = (self.merged if self.merges else self.viterbi)(found)
-        out = []
-        for word, own, pieces in zip(words, ends, found, strict=True):
-            ids: list[int] = []
-            for start in np.flatnonzero(own).tolist():
-                row = pieces[start, own[start] - start - 1]
-                ids += [self.ids[row]] if row >= 0 else self.byte_ids[list(word[start].encode())].tolist()
-            out.append(np.array(ids, np.uint32))
+        codes = self._codes(words)
+        ends = self.merged(codes) if self.merges else self.viterbi(self.probe(codes))
+        row, start = np.nonzero(ends)
+        at = self.find(self._hashes(codes)(row, start, ends[row, start]))
+        limits = np.cumsum(np.bincount(row, minlength=len(words)))
+        out = np.split(self.ids[at].astype(np.uint32), limits[:-1])
+        for i in np.unique(row[at < 0]).tolist():  # words with characters that are spelled in bytes
+            own = slice(limits[i - 1] if i else 0, limits[i])
+            out[i] = np.concatenate([self.ids[[a]] if a >= 0 else self.byte_ids[list(words[i][s].encode())]
+                                     for a, s in zip(at[own].tolist(), start[own].tolist(), strict=True)]).astype(np.uint32)
         return out
 
 
@@ -129,7 +167,7 @@ def load(path: str) -> tuple[sentencepiece.SentencePieceProcessor, Vocabulary]:
 
 
 def _table(path: str) -> WordTable:
-    model, vocabulary = load(path)
+    _, vocabulary = load(path)
 
     def describe(new: list[bytes]) -> tuple[list[np.ndarray], list]:
         texts = [w.decode("utf-8", "replace").replace(" ", _SPACE) for w in new]
@@ -140,10 +178,7 @@ def _table(path: str) -> WordTable:
             step = max(1, (1 << 19) // int(n))
             for at in range(0, len(own), step):
                 part = own[at : at + step].tolist()
-                ids = (vocabulary.encode([texts[i] for i in part]) if n <= LONGEST
-                       # the line break keeps the library from adding a space; it and the added one are dropped
-                       else [np.array(model.encode("\n" + texts[i])[2:], np.uint32) for i in part])
-                for i, found in zip(part, ids, strict=True):
+                for i, found in zip(part, vocabulary.encode([texts[i] for i in part]), strict=True):
                     out[i] = found
         return [], out
 

@@ -20,6 +20,17 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark):
         assert found[i].decoded == (text or "")
 
 
+def test_words_of_any_length_join_as_in_the_library():
+    """Made-up words without spaces: runs, repeated patterns and random letters, with characters the model spells in bytes."""
+    dice = random.Random(7)
+    texts = ["a" * 5001, "ab" * 3000, "=" * 999, "lorem" * 4000]
+    texts += ["".join(dice.choices(letters, k=size)) for letters in ("ab", "acgt", "aethn-=_s", "東京都の🙂ab", "etaoinshrdlu")
+              for size in (2, 7, 40, 40, 700, 20000)]
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary(MODEL))
+    for text, ids in zip(texts, pieces.encode([t.encode() for t in texts], vocabulary(MODEL)), strict=True):
+        assert ids.tolist() == model.encode(text), text[:40]
+
+
 def test_viterbi_takes_the_best_of_all_segmentations():
     dice = random.Random(6)
     listed = ["a", "b", "c", "ab", "bc", "abc", "ca", "cab", "bca"]
