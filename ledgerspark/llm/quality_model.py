@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.repeats import mix
@@ -112,19 +112,27 @@ def held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_examples: int = 8192) -> Model:
+def train(docs: DataFrame, labels: DataFrame, most_examples: int = 8192, most_bytes: int = 64 << 20) -> Model:
     """Fit to the labelled documents that are not held out.
 
-    At most ``most_examples`` of them are used, those whose ids hash lowest, so
-    that the fit takes the same time for any corpus; a fifth of them sets the
-    probabilities.  Rows with a null label or id are no examples, and a document
-    labelled twice counts with its lower label.  With no examples the score is
-    one half everywhere.
+    At most ``most_examples`` of them are used, those whose ids hash lowest, and
+    of these as many as have ``most_bytes`` of text together, so that the fit
+    takes the same time and memory for any corpus; a fifth of them sets the
+    probabilities.  A document with over a 64th of ``most_bytes`` is no example.
+    Neither are rows with a null label or id, and a document labelled twice
+    counts with its lower label.  With no examples the score is one half
+    everywhere.
     """
     chosen = (labels.where("quality in (0, 1) and doc_id is not null").where(~held_out())
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples))
-    texts = texts_of(docs).join(F.broadcast(chosen), "doc_id")  # most_examples rows of two numbers
+    # both broadcasts have most_examples rows of a few numbers at most; so has the window's input
+    sizes = (docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 64).alias("size"))
+             .join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.sum("size").alias("size"))
+             .where(F.col("size") <= most_bytes // 64))
+    total = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = sizes.withColumn("total", total).where(F.col("total") <= most_bytes).select("doc_id", "quality")
+    texts = texts_of(docs).join(F.broadcast(fitting), "doc_id")
 
     def kernel(batch) -> dict:
         slots = features(batch.column("text").to_pylist())

@@ -134,3 +134,18 @@ def test_no_labels_give_an_even_score(spark):
     docs = frame(spark, [(1, "a b")])
     model = quality_model.train(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert quality_model.score(docs, model).first().score == 0.5
+
+
+def test_examples_keep_within_the_bytes_allowed(spark):
+    dice = random.Random(9)
+    rows = [(i, prose(dice, 40)) for i in range(60)]
+    labels = [(i, i % 2) for i, _ in rows]
+    long = next(i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 5)
+    docs = frame(spark, [*rows, (long, prose(dice, 20_000))])
+
+    def model(labelled, most_bytes):
+        return quality_model.train(docs, spark.createDataFrame(labelled, "doc_id long, quality int"), most_bytes=most_bytes)
+
+    without, bounded, whole = model(labels, 1 << 20), model([*labels, (long, 1)], 1 << 20), model([*labels, (long, 1)], 1 << 30)
+    assert (bounded.weights == without.weights).all() and (whole.weights != without.weights).any()
+    assert not model(labels, 64).weights.any()
