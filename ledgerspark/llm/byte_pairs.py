@@ -85,6 +85,20 @@ def _without_overlap(hits: np.ndarray) -> np.ndarray:
     return hits & ((places - np.maximum.accumulate(np.where(starts, places, 0), axis=1)) % 2 == 0)
 
 
+def _at_once(tokens: np.ndarray, hits: np.ndarray, best: np.ndarray, pairs: Pairs) -> np.ndarray:
+    """The places, from each row's first, that join before any other pair can rank as low."""
+    row, place = np.nonzero(hits)
+    new, first = best[row], np.append(True, row[1:] != row[:-1])
+    # a place whose new token could join next, or that touches the place before, is the last of this round
+    last = (~first & (place == np.append(-1, place[:-1] + 2)) | (pairs.rank(new, tokens[row, place + 2]) <= new)
+            | (place > 0) & (pairs.rank(tokens[row, place - 1], new) <= new))
+    passed = np.cumsum(last) - last
+    joins = pairs.steady[new] | (passed == passed[first][np.cumsum(first) - 1])
+    out = np.zeros(hits.shape, bool)
+    out[row[joins], place[joins]] = True
+    return out
+
+
 def merge(tokens: np.ndarray, pairs: Pairs) -> np.ndarray:
     """Joins the pairs of each row of token ids until none is left; NONE fills up the shorter rows."""
     tokens = np.pad(tokens.astype(np.int32), ((0, 0), (0, 1)), constant_values=NONE)
@@ -101,8 +115,7 @@ def merge(tokens: np.ndarray, pairs: Pairs) -> np.ndarray:
                 break
         hits = ranks == best[:, None]
         if np.count_nonzero(hits) > len(rows):
-            first = np.arange(hits.shape[1]) == hits.argmax(axis=1)[:, None]
-            hits = first | _without_overlap(hits) & pairs.steady[best][:, None]
+            hits = _at_once(tokens, _without_overlap(hits), best, pairs)
         np.copyto(tokens, best[:, None], where=hits)
         stay = np.ones(hits.shape, bool)
         stay[:, 1:] = ~hits[:, :-1]

@@ -43,3 +43,12 @@ def test_a_new_pair_of_lower_rank_joins_before_further_places_of_the_last_one():
 
 def test_empty_table(spark):
     assert byte_pairs.encode_documents(spark.createDataFrame([], SCHEMA), vocabulary(RANKS)).count() == 0
+
+
+def test_long_words_merge_as_in_the_library(library):
+    """Made-up words of random letters, in which many places of one pair join in the same round."""
+    dice = random.Random(5)
+    texts = ["".join(dice.choices(letters, k=8000)) for letters in ("ab", "acgt", "aethn", "กขคงจ", "etaoinshrdlu")]
+    own = byte_pairs.load(vocabulary(RANKS))
+    for text in texts:
+        assert own.encode([text.encode()])[0].tolist() == library.encode_ordinary(text)
