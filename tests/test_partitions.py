@@ -27,7 +27,11 @@ def month_end_aging(ledger):
     return rc.aging_rows(*ledger, as_of=AS_OF)
 
 
-@pytest.mark.parametrize("expand", [month_end_aging])
+def legacy_aging(ledger):
+    return rc.legacy_rows(*ledger, as_of=AS_OF)
+
+
+@pytest.mark.parametrize("expand", [month_end_aging, legacy_aging])
 def test_expanded_rows_spread_over_more_tasks_as_the_ledger_grows(spark, ledger, monkeypatch, expand):
     few = expand(ledger)
     expected = sorted(few.collect(), key=str)
